@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.indicators import feature_table
-from barsmith.sources.tables import read_table, run_dir
+from barsmith.sources.tables import read_table, run_dir, shared_dir
 from barsmith.sources.vendor_feed import clean_bars
 
 # Bar columns that lead the feature table.
@@ -32,6 +32,17 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(bar_store(spark, data_dir).select(*FEATURE_BAR_COLUMNS))
 
 
+def shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed once and checkpointed to the shared folder.
+
+    Jobs that read the feature table along several branches (latest row,
+    model fit, history profile, forecast) use this so that the window
+    pipeline runs once instead of once per branch.
+    """
+    shared_dir(spark)
+    return features(spark, data_dir).checkpoint(eager=True)
+
+
 def write_table(df: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.
 
