@@ -18,6 +18,7 @@ from barsmith.operators import signals as sg
 from barsmith.operators.features import time_split
 from barsmith.operators.indicators import daily_returns as returns_of
 from barsmith.plans.common import features, output_dir, shared_features, write_table
+from barsmith.plans.features import DAILY_RETURNS_SQL, FEATURE_TABLE_SQL, TIME_SPLIT_SQL
 from barsmith.sources.tables import read_table
 
 KEYS = ("instrument_id",)
@@ -281,3 +282,165 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.approx_quantiles(returns_of(features(spark, data_dir)))
+
+
+# --- the same tables in plain SQL, for checking the Spark plans --------------------------
+
+STAND_IN_PREDICTIONS_SQL = f"""
+SELECT instrument_id, m.model, trade_date, close AS actual, m.prediction
+FROM ({TIME_SPLIT_SQL}) t,
+  (SELECT unnest([
+     {{'model': 'lag1', 'prediction': t.close_lag_1}},
+     {{'model': 'sma5', 'prediction': t.sma_5}},
+     {{'model': 'sma20', 'prediction': t.sma_20}},
+     {{'model': 'leak', 'prediction': t.open + t.price_change}}], recursive := true)) m
+WHERE is_test
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH p AS ({STAND_IN_PREDICTIONS_SQL}),
+a AS (
+  SELECT instrument_id, model, count(*) AS n, avg((actual - prediction) ^ 2) AS mse,
+    avg(abs(actual - prediction)) AS mae, sum((actual - prediction) ^ 2) AS sse,
+    var_pop(actual) * count(*) AS sst
+  FROM p GROUP BY ALL)
+SELECT instrument_id, model, n, mse, mae, sqrt(mse) AS rmse,
+  CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+       ELSE 1.0 - sse / sst END AS r2
+FROM a
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH m AS ({REGRESSION_METRICS_SQL}),
+s AS (
+  SELECT *, CASE WHEN r2 IS NOT NULL THEN
+      0.5 * r2
+      + 0.3 * (1 - CASE WHEN max(rmse) OVER g = 0 THEN 0 ELSE rmse / max(rmse) OVER g END)
+      + 0.2 * (1 - CASE WHEN max(mae) OVER g = 0 THEN 0 ELSE mae / max(mae) OVER g END) END AS score
+  FROM m WINDOW g AS (PARTITION BY instrument_id))
+SELECT instrument_id, model, r2, rmse, mae, score,
+  CAST(row_number() OVER (PARTITION BY instrument_id ORDER BY score DESC NULLS LAST, model) AS INTEGER) AS rank,
+  coalesce(r2 > 0.99, false) AS overfit
+FROM s
+"""
+
+BEST_MODEL_CHOICE_SQL = f"""
+SELECT instrument_id, arg_min(model, (overfit, rank)) AS chosen,
+  arg_min(rank, (overfit, rank)) AS chosen_rank, bool_and(overfit) AS warning
+FROM ({MODEL_LEADERBOARD_SQL}) GROUP BY instrument_id
+"""
+
+FIT_VERDICT_SQL = f"""
+SELECT instrument_id, model, r2,
+  CASE WHEN r2 > 0.7 THEN 'good' ELSE 'limited' END AS quality,
+  CASE WHEN r2 > 0.8 THEN 'confident' ELSE 'caution' END AS confidence
+FROM ({REGRESSION_METRICS_SQL})
+"""
+
+TEST_RESIDUALS_SQL = f"""
+SELECT instrument_id, model, trade_date, actual, prediction, actual - prediction AS residual,
+  least(min(actual) OVER g, min(prediction) OVER g) AS axis_lo,
+  greatest(max(actual) OVER g, max(prediction) OVER g) AS axis_hi
+FROM ({STAND_IN_PREDICTIONS_SQL}) WINDOW g AS (PARTITION BY instrument_id, model)
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT instrument_id, symbol, trade_date AS last_date, close, sma_5, ema_12, ema_26, rsi, macd,
+  macd_signal, bb_width, volatility
+FROM ({FEATURE_TABLE_SQL})
+QUALIFY row_number() OVER (PARTITION BY instrument_id ORDER BY trade_date DESC) = 1
+"""
+
+RSI_ZONE_SQL = f"""
+SELECT instrument_id, rsi,
+  CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold' ELSE 'neutral' END AS zone
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+MARKET_CONDITION_SQL = f"""
+SELECT instrument_id, rsi, CASE WHEN rsi > 30 AND rsi < 70 THEN 'favorable' ELSE 'cautious' END AS condition,
+  volatility
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+MACD_BIAS_SQL = f"""
+SELECT instrument_id, macd, macd_signal, CASE WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END AS bias
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+FUTURE_BUSINESS_DATES_SQL = f"""
+SELECT instrument_id, CAST(step AS INTEGER) AS step, day AS forecast_date FROM (
+  SELECT l.instrument_id, CAST(l.last_date + CAST(t.k AS INTEGER) AS DATE) AS day,
+    row_number() OVER (PARTITION BY l.instrument_id ORDER BY t.k) AS step
+  FROM ({LATEST_SNAPSHOT_SQL}) l, range(1, 15) t(k)
+  WHERE isodow(CAST(l.last_date + CAST(t.k AS INTEGER) AS DATE)) <= 5)
+WHERE step <= 5
+"""
+
+RISK_ASSESSMENT_SQL = f"""
+WITH r AS (
+  SELECT instrument_id, close,
+    row_number() OVER (PARTITION BY instrument_id ORDER BY trade_date DESC) AS back
+  FROM ({FEATURE_TABLE_SQL})),
+a AS (
+  SELECT instrument_id, stddev_samp(close) FILTER (WHERE back <= 20) AS recent_std,
+    stddev_samp(close) AS overall_std
+  FROM r GROUP BY instrument_id)
+SELECT instrument_id, recent_std, overall_std,
+  CASE WHEN overall_std <> 0 THEN recent_std / overall_std END AS relative,
+  CASE WHEN recent_std > 1000 THEN 'HIGH' WHEN recent_std > 500 THEN 'MEDIUM'
+       WHEN recent_std IS NOT NULL THEN 'LOW' END AS risk
+FROM a
+"""
+
+BAND_REGIME_SQL = f"""
+WITH a AS (
+  SELECT instrument_id, arg_max(bb_width, trade_date) AS last_width, avg(bb_width) AS mean_width
+  FROM ({FEATURE_TABLE_SQL}) GROUP BY instrument_id)
+SELECT *, CASE WHEN last_width > 1.5 * mean_width THEN 'wide'
+               WHEN last_width < 0.5 * mean_width THEN 'narrow' ELSE 'normal' END AS regime
+FROM a
+"""
+
+SUMMARY_STATS_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+r AS ({DAILY_RETURNS_SQL}),
+a AS (
+  SELECT instrument_id, arg_max(close, trade_date) AS last_close, max(close) AS max_close,
+    min(close) AS min_close, avg(volume) AS mean_volume, arg_max(rsi, trade_date) AS last_rsi
+  FROM f GROUP BY instrument_id),
+b AS (SELECT instrument_id, avg(ret_pct) AS ret_mean, stddev_samp(ret_pct) AS ret_std FROM r GROUP BY ALL)
+SELECT a.*, b.ret_mean, b.ret_std FROM a LEFT JOIN b USING (instrument_id)
+"""
+
+RECURSIVE_FORECAST_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+m AS (SELECT instrument_id, regr_intercept(close, sma_5) AS a, regr_slope(close, sma_5) AS b,
+             arg_max(close, trade_date) AS last_close, arg_max(sma_5, trade_date) AS sma
+      FROM f GROUP BY instrument_id),
+p AS (SELECT instrument_id, last_close, a + b * sma AS p1, a + b * sma AS p2 FROM m),
+q AS (SELECT p.*, m.a + m.b * p2 AS p3 FROM p JOIN m USING (instrument_id)),
+r AS (SELECT q.*, m.a + m.b * p3 AS p4 FROM q JOIN m USING (instrument_id)),
+s AS (SELECT r.*, m.a + m.b * p4 AS p5 FROM r JOIN m USING (instrument_id)),
+long AS (
+  SELECT instrument_id, last_close, u.step, u.prediction FROM s,
+    (SELECT unnest([{{'step': 1, 'prediction': p1}}, {{'step': 2, 'prediction': p2}},
+                    {{'step': 3, 'prediction': p3}}, {{'step': 4, 'prediction': p4}},
+                    {{'step': 5, 'prediction': p5}}], recursive := true)) u)
+SELECT l.instrument_id, CAST(l.step AS INTEGER) AS step, d.forecast_date, l.last_close, l.prediction
+FROM long l JOIN ({FUTURE_BUSINESS_DATES_SQL}) d ON d.instrument_id = l.instrument_id AND d.step = l.step
+"""
+
+FORECAST_CHANGE_SQL = f"""
+SELECT instrument_id, step, prediction, prediction - last_close AS change,
+  CASE WHEN last_close <> 0 THEN 100.0 * (prediction - last_close) / last_close END AS change_pct,
+  prediction > last_close AS up
+FROM ({RECURSIVE_FORECAST_SQL})
+"""
+
+TRADE_SIGNAL_SQL = f"""
+SELECT instrument_id, change_pct AS final_change_pct,
+  CASE WHEN change_pct IS NULL THEN NULL WHEN change_pct > 2 THEN 'STRONG BUY' WHEN change_pct > 0.5 THEN 'BUY'
+       WHEN change_pct > -0.5 THEN 'HOLD' WHEN change_pct > -2 THEN 'SELL' ELSE 'STRONG SELL' END AS signal
+FROM ({FORECAST_CHANGE_SQL}) WHERE step = 5
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.indicators import feature_table
-from barsmith.sources.tables import read_table, run_dir, shared_dir
+from barsmith.sources.tables import read_table, run_dir
 from barsmith.sources.vendor_feed import clean_bars
 
 # Bar columns that lead the feature table.
@@ -33,14 +33,14 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table computed once and checkpointed to the shared folder.
+    """The feature table computed once and written to the shared folder.
 
     Jobs that read the feature table along several branches (latest row,
     model fit, history profile, forecast) use this so that the window
-    pipeline runs once instead of once per branch.
+    pipeline runs once instead of once per branch, and a lost executor
+    re-reads the table instead of recomputing the windows.
     """
-    shared_dir(spark)
-    return features(spark, data_dir).checkpoint(eager=True)
+    return write_table(features(spark, data_dir), f"{run_dir(spark, 'features')}/features")
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:

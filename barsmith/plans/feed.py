@@ -42,7 +42,7 @@ flags AS (
       CASE WHEN low IS NULL OR isnan(low) THEN 'low' END,
       CASE WHEN close IS NULL OR isnan(close) THEN 'close' END,
       CASE WHEN volume IS NULL THEN 'volume' END,
-      CASE WHEN turnover IS NULL OR isnan(turnover) THEN 'turnover' END], x -> x IS NOT NULL) AS m
+      CASE WHEN turnover IS NULL OR isnan(turnover) THEN 'turnover' END], lambda x: x IS NOT NULL) AS m
   FROM cur)
 SELECT instrument_id, trade_date, bar_id, revision, array_to_string(m, ',') AS missing
 FROM flags WHERE len(m) > 0
