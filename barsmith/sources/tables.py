@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -42,3 +43,39 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Tasks that run Python (the Arrow-batched model trainers) unpickle
+    functions of this package by module reference.  The package is zipped
+    once per application into the shared folder and added with
+    ``addPyFile``, so every executor, including ones started later, gets it.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import barsmith
+
+    root = os.path.dirname(os.path.abspath(barsmith.__file__))
+    folder = tempfile.mkdtemp(prefix="barsmith-zip-")
+    archive = shutil.make_archive(os.path.join(folder, "barsmith"), "zip", os.path.dirname(root), "barsmith")
+    target = f"{run_dir(spark, 'packages')}/barsmith.zip"
+    if "://" in target:
+        spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            spark.sparkContext._jvm.java.io.File(archive),
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target).getFileSystem(
+                sc._jsc.hadoopConfiguration()
+            ),
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target),
+            False,
+            sc._jsc.hadoopConfiguration(),
+        )
+    else:
+        shutil.copyfile(archive, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
