@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine
 
-SYMBOL = F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1)
+def _symbol():
+    """The symbol of a line: its file name up to the last underscore."""
+    return F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1)
 
 
 def _has(spark: SparkSession, path: str) -> bool:
@@ -38,13 +40,13 @@ def load_stream(lines: DataFrame, out: str, checkpoint: str, *, available_now: b
         fresh.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
         new_lines = spark.read.parquet(f"{out}/lines/batch_id={batch_id}")
         new_lines.select("file_id").distinct().write.mode("overwrite").parquet(f"{out}/registry/batch_id={batch_id}")
-        symbols = new_lines.select(SYMBOL.alias("symbol")).distinct()
+        symbols = new_lines.select(_symbol().alias("symbol")).distinct()
         symbols.write.mode("overwrite").parquet(f"{out}/touched/batch_id={batch_id}")
         touched = spark.read.parquet(f"{out}/touched/batch_id={batch_id}")
         history = (
             spark.read.parquet(f"{out}/lines")
             .drop("batch_id")
-            .withColumn("symbol", SYMBOL)
+            .withColumn("symbol", _symbol())
             .join(touched, "symbol", "left_semi")
             .drop("symbol")
         )
