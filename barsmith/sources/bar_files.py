@@ -102,7 +102,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("_cells"), pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at(F.col("_cells"), pos.cast("int")))
 
     has_turnover = F.array_contains(F.col("_header"), F.lit("Turnover (₹ Cr)"))
     date_text = cell("Date")
