@@ -210,8 +210,8 @@ def daily_returns(features: DataFrame, keys: Sequence[str] = KEYS, order: str =
 def momentum(features: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER, periods=(5, 20)) -> DataFrame:
     """Latest percent change of close over ``p - 1`` rows for each period p.
 
-    The spans are one shorter than the names, as in the original report:
-    "5-day" momentum compares the last close with the one 4 rows earlier.
+    The spans are one shorter than the names: "5-day" momentum compares the
+    last close with the one 4 rows earlier, so the window holds 5 closes.
     """
     w = series_window(keys, order)
     last = F.lead(order).over(w).isNull()
