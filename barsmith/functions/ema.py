@@ -53,37 +53,68 @@ def with_ema(
 
     ``index`` is the 0-based row position of the series ordered by time.
     """
-    r = decay(span)
-    if r == 0.0:
-        return df.withColumn(out, F.col(source).cast("double"))
-    b = block_length(r)
+    return with_emas(df, [(source, span, out)], keys, index)
+
+
+def with_emas(
+    df: DataFrame,
+    specs: Sequence[tuple[str, float, str]],
+    keys: Sequence[str],
+    index: str,
+) -> DataFrame:
+    """Add several adjusted EMAs, given as (source, span, output) triples.
+
+    All of them share one block length, the longest any span needs, so their
+    block sums form one window operator and their carries another.  Spans
+    whose scale factor r^-B would overflow with the shared length are split
+    into a separate group.
+    """
+    plain = [(s, sp, o) for s, sp, o in specs if decay(sp) == 0.0]
+    for s, _, o in plain:
+        df = df.withColumn(o, F.col(s).cast("double"))
+    rest = sorted([t for t in specs if decay(t[1]) > 0.0], key=lambda t: -decay(t[1]))
+    while rest:
+        b = block_length(decay(rest[0][1]))
+        group = [t for t in rest if (b - 1) * -math.log(decay(t[1])) < 600.0]
+        rest = [t for t in rest if t not in group]
+        df = _block_emas(df, group, b, keys, index)
+    return df
+
+
+def _block_emas(df: DataFrame, specs, b: int, keys: Sequence[str], index: str) -> DataFrame:
     i = F.col(index)
-    j = F.pmod(i, F.lit(b))
-    blk = F.floor(i / F.lit(b))
-    lr = F.lit(r)
-    tag = f"__{out}"
+    tag = "__ema"
     in_block = (
         Window.partitionBy(*keys, f"{tag}_blk")
         .orderBy(index)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    before = (
-        Window.partitionBy(*keys)
-        .orderBy(index)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    df = df.withColumns({f"{tag}_j": j, f"{tag}_blk": blk})
+    before = Window.partitionBy(*keys).orderBy(index).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumns({f"{tag}_j": F.pmod(i, F.lit(b)), f"{tag}_blk": F.floor(i / F.lit(b))})
     jj = F.col(f"{tag}_j")
-    df = df.withColumn(
-        f"{tag}_loc",
-        F.pow(lr, jj) * F.sum(F.col(source) * F.pow(lr, -jj)).over(in_block),
+    df = df.withColumns(
+        {
+            f"{tag}_loc_{out}": F.pow(F.lit(decay(span)), jj)
+            * F.sum(F.col(src) * F.pow(F.lit(decay(span)), -jj)).over(in_block)
+            for src, span, out in specs
+        }
     )
-    carry = F.last(
-        F.when(jj == b - 1, F.col(f"{tag}_loc")), ignorenulls=True
-    ).over(before)
-    weight_sum = (F.lit(1.0) - F.pow(lr, i + 1)) / F.lit(1.0 - r)
-    value = (F.col(f"{tag}_loc") + F.coalesce(carry, F.lit(0.0)) * F.pow(lr, jj + 1)) / weight_sum
-    return df.withColumn(out, value).drop(f"{tag}_j", f"{tag}_blk", f"{tag}_loc")
-
-
-__all__ = ["with_ema", "decay", "block_length"]
+    df = df.withColumns(
+        {
+            f"{tag}_carry_{out}": F.last(F.when(jj == b - 1, F.col(f"{tag}_loc_{out}")), ignorenulls=True).over(before)
+            for _, _, out in specs
+        }
+    )
+    values = {}
+    for _, span, out in specs:
+        r = decay(span)
+        lr = F.lit(r)
+        weight_sum = (F.lit(1.0) - F.pow(lr, i + 1)) / F.lit(1.0 - r)
+        carried = F.coalesce(F.col(f"{tag}_carry_{out}"), F.lit(0.0)) * F.pow(lr, jj + 1)
+        values[out] = (F.col(f"{tag}_loc_{out}") + carried) / weight_sum
+    df = df.withColumns(values)
+    helpers = [f"{tag}_j", f"{tag}_blk"] + [f"{tag}_{k}_{o}" for _, _, o in specs for k in ("loc", "carry")]
+    return df.drop(*helpers)
+
+
+__all__ = ["with_ema", "with_emas", "decay", "block_length"]

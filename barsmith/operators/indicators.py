@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import finite, pct_change, safe_div, series_window, trailing, when_full
 from barsmith.functions.dates import weekday0
 from barsmith.functions.ema import with_ema
+from barsmith.functions.ema import with_emas as ema_columns
 
 KEYS = ("instrument_id",)
 ORDER = "trade_date"
@@ -137,9 +138,8 @@ def calendar_features(date_col: str = ORDER) -> dict[str, Column]:
 
 
 def with_emas(df: DataFrame, keys=KEYS, index=POS, source="close", spans=EMA_SPANS) -> DataFrame:
-    for s in spans:
-        df = with_ema(df, source, s, f"ema_{s}", keys, index)
-    return df
+    """``ema_<span>`` of ``source`` for each span, computed together."""
+    return ema_columns(df, [(source, s, f"ema_{s}") for s in spans], keys, index)
 
 
 def with_macd(df: DataFrame, keys=KEYS, index=POS, fast=12, slow=26, signal=MACD_SIGNAL_SPAN) -> DataFrame:
@@ -153,25 +153,56 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = OR
 
     Bars must be one row per (keys, order) with no missing values.  The
     result keeps the series position in ``_pos``.
+
+    Each distinct window statistic is evaluated once: the trailing mean,
+    deviation, maximum and minimum of close for 5, 10 and 20 rows, the
+    10-row volume mean, the lags and the 14-row gain and loss means.  The
+    moving averages, bands and volatility that repeat them are plain
+    projections of those columns, so one window operator over one sort
+    feeds the whole table.
     """
     keys = tuple(keys)
     df = with_position(bars, keys, order)
     df = with_emas(df, keys)
     df = with_macd(df, keys)
-    cols: dict[str, Column] = {}
-    for part in (
-        sma(keys, order),
-        rsi(keys, order),
-        bollinger(keys, order),
-        price_features(),
-        volume_ratio(keys, order),
-        volatility(keys, order),
-        lags(keys, order),
-        rolling_stats(keys, order),
-        calendar_features(order),
-    ):
-        cols.update(part)
-    return df.withColumns(cols)
+    w = series_window(keys, order)
+    base: dict[str, Column] = {}
+    for n in sorted(set(SMA_WINDOWS) | set(ROLLING_WINDOWS) | {BAND_PERIOD, VOLATILITY_PERIOD}):
+        t = trailing(keys, order, n)
+        base[f"_mean{n}"] = F.avg("close").over(t)
+        base[f"_std{n}"] = F.stddev_samp("close").over(t)
+        base[f"_max{n}"] = F.max("close").over(t)
+        base[f"_min{n}"] = F.min("close").over(t)
+    base["_vol_mean"] = F.avg("volume").over(trailing(keys, order, VOLUME_PERIOD))
+    base["_d"] = F.coalesce(F.col("close") - F.lag("close").over(w), F.lit(0.0))
+    base.update(lags(keys, order))
+    df = df.withColumns(base)
+    t14 = trailing(keys, order, RSI_PERIOD)
+    df = df.withColumns(
+        {
+            "_g": F.avg(F.when(F.col("_d") > 0, F.col("_d")).otherwise(F.lit(0.0))).over(t14),
+            "_l": F.avg(F.when(F.col("_d") < 0, -F.col("_d")).otherwise(F.lit(0.0))).over(t14),
+        }
+    )
+
+    def full(n: int, c: str) -> Column:
+        return when_full(POS, n, F.col(c))
+
+    mid, sd = full(BAND_PERIOD, f"_mean{BAND_PERIOD}"), full(BAND_PERIOD, f"_std{BAND_PERIOD}")
+    upper, lower = mid + F.lit(BAND_WIDTH_K) * sd, mid - F.lit(BAND_WIDTH_K) * sd
+    vs = full(VOLUME_PERIOD, "_vol_mean")
+    cols: dict[str, Column] = {f"sma_{n}": full(n, f"_mean{n}") for n in SMA_WINDOWS}
+    cols["rsi"] = when_full(POS, RSI_PERIOD, F.lit(100.0) * safe_div(F.col("_g"), F.col("_g") + F.col("_l")))
+    cols.update({"bb_middle": mid, "bb_upper": upper, "bb_lower": lower, "bb_width": upper - lower})
+    cols.update(price_features())
+    cols.update({"volume_sma": vs, "volume_ratio": safe_div(F.col("volume").cast("double"), vs)})
+    cols["volatility"] = full(VOLATILITY_PERIOD, f"_std{VOLATILITY_PERIOD}")
+    for n in ROLLING_WINDOWS:
+        for stat, name in (("mean", "mean"), ("std", "std"), ("max", "max"), ("min", "min")):
+            cols[f"close_{name}_{n}"] = full(n, f"_{stat}{n}")
+    cols.update(calendar_features(order))
+    df = df.withColumns(cols)
+    return df.drop(*[c for c in df.columns if c.startswith("_") and c != POS])
 
 
 def feature_rows(with_ind: DataFrame, bar_columns: Sequence[str]) -> DataFrame:

@@ -444,3 +444,124 @@ SELECT instrument_id, change_pct AS final_change_pct,
        WHEN change_pct > -0.5 THEN 'HOLD' WHEN change_pct > -2 THEN 'SELL' ELSE 'STRONG SELL' END AS signal
 FROM ({FORECAST_CHANGE_SQL}) WHERE step = 5
 """
+
+NEXT_EXCHANGE_SESSIONS_SQL = f"""
+WITH l AS (
+  SELECT s.instrument_id, s.last_date, i.exchange
+  FROM ({LATEST_SNAPSHOT_SQL}) s JOIN instruments i USING (instrument_id)),
+c AS (SELECT DISTINCT exchange, cal_date FROM trading_calendar WHERE is_session)
+SELECT instrument_id, CAST(step AS INTEGER) AS step, cal_date AS session_date FROM (
+  SELECT l.instrument_id, c.cal_date,
+    row_number() OVER (PARTITION BY l.instrument_id ORDER BY c.cal_date) AS step
+  FROM l JOIN c ON c.exchange = l.exchange AND c.cal_date > l.last_date)
+WHERE step <= 5
+"""
+
+FORECAST_TREND_SUMMARY_SQL = f"""
+WITH c AS ({FORECAST_CHANGE_SQL}),
+d AS (SELECT *, prediction - lag(prediction) OVER (PARTITION BY instrument_id ORDER BY step) AS diff FROM c),
+a AS (
+  SELECT instrument_id, arg_max(change_pct, step) AS fc, arg_max(change, step) AS ch,
+    count(*) FILTER (WHERE diff > 0) AS ups, count(*) FILTER (WHERE diff < 0) AS downs,
+    count(diff) AS diffs, count(*) FILTER (WHERE prediction IS NULL) AS nulls
+  FROM d GROUP BY instrument_id)
+SELECT instrument_id,
+  CASE WHEN nulls = 0 THEN fc END AS final_change_pct,
+  CASE WHEN nulls = 0 AND ch IS NOT NULL THEN CASE WHEN ch > 0 THEN 'upward' ELSE 'downward' END END AS direction,
+  CASE WHEN nulls = 0 AND fc IS NOT NULL THEN
+    CASE WHEN abs(fc) < 1 THEN 'weak' WHEN abs(fc) < 3 THEN 'moderate' ELSE 'strong' END END AS strength,
+  CASE WHEN nulls = 0 THEN CASE WHEN ups = diffs OR downs = diffs THEN 'consistent' ELSE 'volatile' END END
+    AS consistency
+FROM a
+"""
+
+TRADE_PLAN_SQL = f"""
+WITH s AS ({TRADE_SIGNAL_SQL}),
+f AS (SELECT instrument_id, prediction AS p, last_close AS c FROM ({RECURSIVE_FORECAST_SQL}) WHERE step = 5),
+r AS (SELECT instrument_id, rsi FROM ({LATEST_SNAPSHOT_SQL}))
+SELECT instrument_id, signal,
+  CASE signal WHEN 'STRONG BUY' THEN '5-10% of capital' WHEN 'BUY' THEN '2-5% of capital'
+    WHEN 'SELL' THEN '30-50% of holdings' WHEN 'STRONG SELL' THEN '70-100% of holdings' END AS position_size,
+  p AS forecast_price,
+  CASE signal WHEN 'STRONG BUY' THEN 1.02 * p WHEN 'BUY' THEN 1.01 * p END AS target_price,
+  CASE signal WHEN 'STRONG BUY' THEN 0.98 * c WHEN 'BUY' THEN 0.97 * c END AS stop_loss,
+  CASE signal WHEN 'SELL' THEN 0.97 * c WHEN 'STRONG SELL' THEN 0.95 * c END AS reentry_price,
+  coalesce(signal = 'STRONG BUY' AND rsi > 60, false) AS caution,
+  CASE WHEN signal = 'HOLD' THEN 'review in 3-5 days' END AS note
+FROM s JOIN f USING (instrument_id) JOIN r USING (instrument_id)
+"""
+
+OVERBOUGHT_OVERSOLD_SCAN_SQL = f"""
+SELECT s.instrument_id, s.symbol, s.last_date, s.close, s.rsi,
+  CASE WHEN s.rsi > 70 THEN 'overbought' WHEN s.rsi < 30 THEN 'oversold' ELSE 'neutral' END AS zone,
+  r.recent_std, r.risk
+FROM ({LATEST_SNAPSHOT_SQL}) s JOIN ({RISK_ASSESSMENT_SQL}) r USING (instrument_id)
+"""
+
+DEFAULT_MODEL_POLICY_SQL = f"""
+WITH b AS ({MODEL_LEADERBOARD_SQL}),
+a AS (
+  SELECT instrument_id, max(model) FILTER (WHERE rank = 1) AS top, max(model) FILTER (WHERE rank = 2) AS second,
+    max(r2) FILTER (WHERE rank = 1) AS r1, arg_min(model, (overfit, rank)) AS reliable
+  FROM b GROUP BY instrument_id)
+SELECT instrument_id, top, reliable,
+  CASE WHEN reliable = 'leak' AND r1 > 0.99 THEN second ELSE reliable END AS avoid_linear
+FROM a
+"""
+
+MODEL_GRADE_AND_ENSEMBLE_HINT_SQL = f"""
+WITH b AS ({MODEL_LEADERBOARD_SQL}),
+a AS (
+  SELECT instrument_id, max(model) FILTER (WHERE rank = 1) AS m1, max(score) FILTER (WHERE rank = 1) AS s1,
+    max(model) FILTER (WHERE rank = 2) AS m2, max(score) FILTER (WHERE rank = 2) AS s2, count(*) AS n
+  FROM b GROUP BY instrument_id)
+SELECT instrument_id, m1 AS top_model, s1 AS top_score,
+  CASE WHEN s1 > 0.8 THEN 'good' WHEN s1 > 0.6 THEN 'acceptable' ELSE 'poor' END AS grade,
+  CASE WHEN n >= 2 AND s1 - s2 < 0.05 THEN m1 || ',' || m2 END AS ensemble_hint
+FROM a
+"""
+
+DASHBOARD_SERIES_SQL = f"""
+SELECT instrument_id, trade_date, u.panel, u.series, u.value FROM ({FEATURE_TABLE_SQL}) f,
+  (SELECT unnest([
+    {{'panel': 'price', 'series': 'close', 'value': f.close}},
+    {{'panel': 'volume', 'series': 'volume', 'value': f.volume::DOUBLE}},
+    {{'panel': 'trend', 'series': 'close', 'value': f.close}},
+    {{'panel': 'trend', 'series': 'sma_20', 'value': f.sma_20}},
+    {{'panel': 'trend', 'series': 'ema_12', 'value': f.ema_12}},
+    {{'panel': 'rsi', 'series': 'rsi', 'value': f.rsi}},
+    {{'panel': 'macd', 'series': 'macd', 'value': f.macd}},
+    {{'panel': 'macd', 'series': 'macd_signal', 'value': f.macd_signal}},
+    {{'panel': 'bands', 'series': 'close', 'value': f.close}},
+    {{'panel': 'bands', 'series': 'bb_upper', 'value': f.bb_upper}},
+    {{'panel': 'bands', 'series': 'bb_lower', 'value': f.bb_lower}},
+    {{'panel': 'volatility', 'series': 'volatility', 'value': f.volatility}},
+    {{'panel': 'volume_close', 'series': 'volume', 'value': f.volume::DOUBLE}},
+    {{'panel': 'volume_close', 'series': 'close', 'value': f.close}}], recursive := true)) u
+"""
+
+
+def _histogram_sql(values_sql: str, keys: str, value: str, bins: int) -> str:
+    """Equal-width bins with edges lo + k*(hi-lo)/bins, last edge hi, last bin closed."""
+    return f"""
+WITH v AS (SELECT {keys}, {value} AS x FROM ({values_sql}) WHERE {value} IS NOT NULL),
+b AS (
+  SELECT {keys}, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+    CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM v GROUP BY ALL),
+e AS (
+  SELECT b.*, k AS bin,
+    b.lo + k * (b.hi - b.lo) / {bins}.0 AS bin_lo,
+    CASE WHEN k = {bins - 1} THEN b.hi ELSE b.lo + (k + 1) * (b.hi - b.lo) / {bins}.0 END AS bin_hi
+  FROM b, range(0, {bins}) t(k))
+SELECT {", ".join("e." + k.strip() for k in keys.split(","))}, CAST(e.bin AS INTEGER) AS bin, e.bin_lo, e.bin_hi,
+  (SELECT count(*) FROM v WHERE {" AND ".join(f"v.{k.strip()} = e.{k.strip()}" for k in keys.split(","))}
+     AND v.x >= e.bin_lo AND (v.x < e.bin_hi OR (e.bin = {bins - 1} AND v.x <= e.bin_hi))) AS count
+FROM e
+"""
+
+
+RETURN_HISTOGRAM_SQL = _histogram_sql(DAILY_RETURNS_SQL, "instrument_id", "ret_pct", 50)
+RESIDUAL_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT *, actual - prediction AS residual FROM ({STAND_IN_PREDICTIONS_SQL})", "instrument_id, model", "residual", 30
+)

@@ -50,6 +50,15 @@ ORACLE_SQL: dict[str, str] = {
     "macd_bias": a.MACD_BIAS_SQL,
     "band_regime": a.BAND_REGIME_SQL,
     "summary_stats": a.SUMMARY_STATS_SQL,
+    "next_exchange_sessions": a.NEXT_EXCHANGE_SESSIONS_SQL,
+    "forecast_trend_summary": a.FORECAST_TREND_SUMMARY_SQL,
+    "trade_plan": a.TRADE_PLAN_SQL,
+    "overbought_oversold_scan": a.OVERBOUGHT_OVERSOLD_SCAN_SQL,
+    "default_model_policy": a.DEFAULT_MODEL_POLICY_SQL,
+    "model_grade_and_ensemble_hint": a.MODEL_GRADE_AND_ENSEMBLE_HINT_SQL,
+    "dashboard_series": a.DASHBOARD_SERIES_SQL,
+    "return_histogram": a.RETURN_HISTOGRAM_SQL,
+    "residual_histogram": a.RESIDUAL_HISTOGRAM_SQL,
     "clean_trade_prints": pr.CLEAN_PRINTS_SQL,
     "daily_bars_from_prints": pr.DAILY_BARS_FROM_PRINTS_SQL,
     "minute_bars_from_prints": pr.MINUTE_BARS_FROM_PRINTS_SQL,

@@ -98,3 +98,32 @@ def test_leaderboard_overfit_rules(spark):
     best = {r[0]: (r[1], r[3]) for r in ev.best_model(board).collect()}
     assert best[1] == ("b", False)
     assert best[2] == ("a", True)
+
+
+def test_approximate_quantiles_are_within_rank_tolerance(spark):
+    import numpy as np
+
+    from barsmith.operators.reports import approx_quantiles
+
+    rng = np.random.default_rng(11)
+    vals = [float(v) for v in rng.standard_t(3, size=5000)]
+    df = spark.createDataFrame([(1, v) for v in vals] + [(2, 4.0)], "instrument_id long, ret_pct double")
+    got = {r["instrument_id"]: r for r in approx_quantiles(df).collect()}
+    s = sorted(vals)
+    n = len(s)
+    for q, name in ((0.05, "q05"), (0.5, "q50"), (0.95, "q95")):
+        v = got[1][name]
+        lo = sum(1 for x in s if x < v) + 1
+        hi = sum(1 for x in s if x <= v)
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+    assert got[2]["n"] == 1 and got[2]["q50"] == 4.0
+
+
+def test_active_instruments_within_five_percent(spark):
+    from barsmith.operators.bars import active_instruments
+
+    rows = [("EXA", dt.date(2025, 1, 2), i % 3000) for i in range(9000)] + [(None, dt.date(2025, 1, 2), 5)]
+    df = spark.createDataFrame(rows, "venue string, session_date date, instrument_id long")
+    got = {r["venue"]: r for r in active_instruments(df).collect()}
+    assert abs(got["EXA"]["instruments"] - 3000) <= 150
+    assert got["EXA"]["prints"] == 9000 and got[None]["instruments"] == 1
