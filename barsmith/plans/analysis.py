@@ -95,10 +95,11 @@ def next_exchange_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.next_sessions(last.join(exchange, "instrument_id"), read_table(spark, data_dir, "trading_calendar"))
 
 
-def _forecast(feats: DataFrame) -> DataFrame:
+def _forecast(feats: DataFrame, model: DataFrame | None = None) -> DataFrame:
     """Five-step forecast of the per-instrument close-on-sma_5 stand-in model."""
+    model = fc.linear_stand_in(feats) if model is None else model
     start = fc.latest_rows(feats.select("instrument_id", "trade_date", "close", *fc.FEEDBACK)).join(
-        fc.linear_stand_in(feats), "instrument_id"
+        model, "instrument_id"
     )
     path = fc.recursive_forecast(start, fc.linear_predictor())
     dates = fc.future_business_dates(start.select("instrument_id", F.col("trade_date").alias("last_date")))
@@ -171,13 +172,16 @@ def band_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("instrument_id", "last_width", "mean_width", sg.band_regime(F.col("last_width"), F.col("mean_width")).alias("regime"))
 
 
-def _plan(feats: DataFrame) -> DataFrame:
-    trend = _trend(feats)
-    path = _forecast(feats)
+def _plan_from(path: DataFrame, trend: DataFrame, snap: DataFrame) -> DataFrame:
+    """Trade plan from one forecast path, its trend summary and the latest snapshot."""
     final = path.where(F.col("step") == 5).select("instrument_id", F.col("prediction").alias("forecast_price"), "last_close")
-    rsi = fc.latest_snapshot(feats).select("instrument_id", "rsi")
     sig = trend.select("instrument_id", sg.trade_signal(F.col("final_change_pct")).alias("signal"))
-    return sg.trade_plan(sig.join(final, "instrument_id").join(rsi, "instrument_id"))
+    return sg.trade_plan(sig.join(final, "instrument_id").join(snap.select("instrument_id", "rsi"), "instrument_id"))
+
+
+def _plan(feats: DataFrame) -> DataFrame:
+    path = _forecast(feats)
+    return _plan_from(path, sg.trend_summary(sg.forecast_change(path)), fc.latest_snapshot(feats))
 
 
 def trade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +196,9 @@ def _signal_report(feats: DataFrame) -> DataFrame:
     )
     profile = sg.instrument_profile(feats)
     snap = fc.latest_snapshot(feats)
-    trend = _trend(feats)
-    plan = _plan(feats)
+    path = _forecast(feats, model)
+    trend = sg.trend_summary(sg.forecast_change(path))
+    plan = _plan_from(path, trend, snap).drop("signal")
     return (
         snap.join(profile, "instrument_id")
         .join(fit, "instrument_id", "left")
@@ -207,7 +212,7 @@ def _signal_report(feats: DataFrame) -> DataFrame:
             F.col("final_change_pct").alias("expected_return_pct"),
             "momentum_5",
             "momentum_20",
-            "signal",
+            sg.trade_signal(F.col("final_change_pct")).alias("signal"),
             sg.risk_level(F.col("recent_std")).alias("risk"),
             F.try_divide(F.col("recent_std"), F.col("overall_std")).alias("relative_volatility"),
             sg.rsi_zone(snap["rsi"]).alias("rsi_zone"),
@@ -551,8 +556,8 @@ b AS (
   FROM v GROUP BY ALL),
 e AS (
   SELECT b.*, k AS bin,
-    b.lo + k * (b.hi - b.lo) / {bins}.0 AS bin_lo,
-    CASE WHEN k = {bins - 1} THEN b.hi ELSE b.lo + (k + 1) * (b.hi - b.lo) / {bins}.0 END AS bin_hi
+    b.lo + k * (b.hi - b.lo) / CAST({bins} AS DOUBLE) AS bin_lo,
+    CASE WHEN k = {bins - 1} THEN b.hi ELSE b.lo + (k + 1) * (b.hi - b.lo) / CAST({bins} AS DOUBLE) END AS bin_hi
   FROM b, range(0, {bins}) t(k))
 SELECT {", ".join("e." + k.strip() for k in keys.split(","))}, CAST(e.bin AS INTEGER) AS bin, e.bin_lo, e.bin_hi,
   (SELECT count(*) FROM v WHERE {" AND ".join(f"v.{k.strip()} = e.{k.strip()}" for k in keys.split(","))}

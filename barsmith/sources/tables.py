@@ -62,10 +62,14 @@ def ship_package(spark: SparkSession) -> None:
     import barsmith
 
     root = os.path.dirname(os.path.abspath(barsmith.__file__))
-    folder = tempfile.mkdtemp(prefix="barsmith-zip-")
-    archive = shutil.make_archive(os.path.join(folder, "barsmith"), "zip", os.path.dirname(root), "barsmith")
-    target = f"{run_dir(spark, 'packages')}/barsmith.zip"
-    if "://" in target:
+    target_dir = run_dir(spark, "packages")
+    target = f"{target_dir}/barsmith.zip"
+    if "://" not in target:
+        shutil.make_archive(f"{target_dir}/barsmith", "zip", os.path.dirname(root), "barsmith")
+    else:
+        # A remote shared folder: build the archive on the driver, then copy it there.
+        folder = tempfile.mkdtemp(prefix="barsmith-zip-")
+        archive = shutil.make_archive(os.path.join(folder, "barsmith"), "zip", os.path.dirname(root), "barsmith")
         spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
             spark.sparkContext._jvm.java.io.File(archive),
             spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target).getFileSystem(
@@ -75,7 +79,5 @@ def ship_package(spark: SparkSession) -> None:
             False,
             sc._jsc.hadoopConfiguration(),
         )
-    else:
-        shutil.copyfile(archive, target)
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
