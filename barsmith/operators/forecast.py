@@ -116,11 +116,34 @@ def recursive_forecast(
     ``start`` has one row per instrument holding the model's inputs and
     ``close``; ``predict`` maps the current frame to a prediction column.
     """
+    return recursive_forecast_scored(
+        start, lambda df: df.withColumn("prediction", predict(df)), keys, days, feedback, feedback_from
+    )
+
+
+def recursive_forecast_scored(
+    start: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] = KEYS,
+    days: int = HORIZON,
+    feedback: Sequence[str] = FEEDBACK,
+    feedback_from: int = 2,
+    inputs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like ``recursive_forecast`` with a frame scorer, such as a fitted MLlib model.
+
+    ``score`` adds a ``prediction`` column to the frame it is given.  When
+    ``inputs`` names the model's feature columns, they are packed in that
+    order into a ``features`` array<double> before every step, so fed-back
+    values reach the model.
+    """
     if days < 1:
         raise ValueError("days must be >= 1")
     df = start.withColumn("last_close", F.col("close"))
     for step in range(1, days + 1):
-        df = df.withColumn(f"_p{step}", predict(df))
+        if inputs is not None:
+            df = df.withColumn("features", F.array(*[F.col(c).cast("double") for c in inputs]))
+        df = score(df).withColumnRenamed("prediction", f"_p{step}")
         updates = {"close": F.col(f"_p{step}")}
         if step >= feedback_from:
             updates.update({c: F.col(f"_p{step}") for c in feedback})

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.operators import forecast as fc
 from barsmith.operators import models as md
-from barsmith.operators.evaluation import regression_metrics
+from barsmith.operators.evaluation import best_model, leaderboard, regression_metrics
+from barsmith.operators.features import FEATURE_NAMES
 from barsmith.plans.common import output_dir, shared_features, write_table
 
 
@@ -60,32 +62,66 @@ def fit_neural_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
-def train_and_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six models, each on its own scaling; writes predictions, metrics and models."""
-    frame = _frame(spark, data_dir)
-    out = output_dir(spark, "train_and_score")
+def _train_and_score(spark: SparkSession, frame: DataFrame, out: str) -> tuple[DataFrame, dict]:
+    """Fit the six models, save them, and write their test predictions and metrics."""
+    fitted = md.fit_scored(frame)
     parts = []
-    for name, fit in (
-        ("linear", md.fit_linear),
-        ("random_forest", md.fit_random_forest),
-        ("gradient_boosting", lambda f: md.fit_boosting(f, depth=3, rate=0.1)),
-        ("deep_boosting", lambda f: md.fit_boosting(f, depth=6, rate=0.3)),
-    ):
-        model, preds = fit(frame)
-        model.write().overwrite().save(f"{out}/models/{name}")
-        parts.append(write_table(preds.withColumn("model", F.lit(name)), f"{out}/predictions/{name}"))
-    for name, fit in (("kernel_svr", md.fit_kernel_svr), ("neural_network", md.fit_neural_network)):
-        model, preds, _ = fit(frame)
-        md.save_params(spark, model, f"{out}/models/{name}")
+    for name, (model, _, preds) in fitted.items():
+        if isinstance(model, dict):
+            md.save_params(spark, model, f"{out}/models/{name}")
+        else:
+            model.write().overwrite().save(f"{out}/models/{name}")
         parts.append(write_table(preds.withColumn("model", F.lit(name)), f"{out}/predictions/{name}"))
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
     long = long.select("instrument_id", "model", "trade_date", "actual", "prediction")
     write_table(regression_metrics(long), f"{out}/metrics")
+    return long, fitted
+
+
+def train_and_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six models, each on its own scaling; writes predictions, metrics and models."""
+    long, _ = _train_and_score(spark, _frame(spark, data_dir), output_dir(spark, "train_and_score"))
     return long
 
 
+def forecast_with_selected_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-step recursive forecast per instrument with the model chosen for it.
+
+    The six models are fitted and scored as in ``train_and_score_models``;
+    each instrument's model is the best-ranked one not flagged as overfit
+    (rank 1 with ``warning`` set when all are).  The forecast starts from the
+    instrument's last feature row and feeds predictions back into sma_5,
+    ema_12 and ema_26 from step 2 on, as the stand-in forecast does.  Only
+    one row per instrument is scored per step, and each model scores only
+    the instruments that chose it.
+    """
+    feats = shared_features(spark, data_dir)
+    out = output_dir(spark, "selected_forecast")
+    frame = write_table(md.model_frame(feats), f"{out}/frame")
+    long, fitted = _train_and_score(spark, frame, out)
+    choice = best_model(leaderboard(spark.read.parquet(f"{out}/metrics")))
+    start = write_table(
+        fc.latest_rows(feats).join(choice.select("instrument_id", "chosen", "warning"), "instrument_id"),
+        f"{out}/start",
+    )
+    paths = [
+        fc.recursive_forecast_scored(start.where(F.col("chosen") == name), scorer, inputs=FEATURE_NAMES)
+        .withColumn("model", F.lit(name))
+        for name, (_, scorer, _) in fitted.items()
+    ]
+    path = paths[0]
+    for p in paths[1:]:
+        path = path.unionByName(p)
+    dates = fc.future_business_dates(start.select("instrument_id", F.col("trade_date").alias("last_date")))
+    return (
+        path.join(dates, ["instrument_id", "step"])
+        .join(start.select("instrument_id", "warning"), "instrument_id")
+        .select("instrument_id", "model", "warning", F.col("step").cast("int"), "forecast_date", "last_close", "prediction")
+    )
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the three tree models, all 46 features, ranked per model."""
     frame = _frame(spark, data_dir)

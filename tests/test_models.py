@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators import forecast as fc
 from barsmith.operators import models as md
+from barsmith.operators.features import FEATURE_NAMES
 
 
 def _numeric_grad(fn, params, key, x, y, eps=1e-6):
@@ -71,3 +73,60 @@ def test_importances_sum_to_one(spark):
     assert len(rows) == 46
     assert sum(r[2] for r in rows) == pytest.approx(1.0)
     assert all(r[2] >= 0 for r in rows)
+
+
+def _start(spark, n=3):
+    """Made-up last feature rows: close plus the 46 model inputs per instrument."""
+    rng = np.random.default_rng(9)
+    x = rng.uniform(0, 1, size=(n, 46))
+    rows = [(i, float(10 + i), *x[i].tolist()) for i in range(n)]
+    cols = ", ".join(f"{c} double" for c in FEATURE_NAMES)
+    return spark.createDataFrame(rows, f"instrument_id long, close double, {cols}"), x
+
+
+def _brute_force_path(x0, f, days=5, feedback_from=2):
+    fed = [FEATURE_NAMES.index(c) for c in fc.FEEDBACK]
+    x, out = x0.copy(), []
+    for step in range(1, days + 1):
+        p = float(f(x[None, :])[0])
+        out.append(p)
+        if step >= feedback_from:
+            x[fed] = p
+    return out
+
+
+def _check_path(path, x, f):
+    got = {}
+    for r in path.collect():
+        got.setdefault(r["instrument_id"], {})[r["step"]] = r["prediction"]
+    assert sorted(got) == list(range(len(x)))
+    for i, steps in got.items():
+        want = _brute_force_path(x[i], f)
+        assert [steps[s] for s in range(1, 6)] == pytest.approx(want, rel=1e-9, abs=1e-9)
+        assert steps[1] == pytest.approx(steps[2])
+
+
+def test_linear_forecast_with_fitted_model_matches_brute_force(spark):
+    frame = _frame(spark)
+    mean, scale = md.standard_fit(frame)
+    model, _ = md.fit_linear(frame, scaling=(mean, scale))
+    start, x = _start(spark)
+    path = fc.recursive_forecast_scored(start, md.mllib_scorer(model, mean, scale), inputs=FEATURE_NAMES)
+    coef, b = model.coefficients.toArray(), model.intercept
+
+    def f(rows):
+        return ((rows - np.array(mean)) / np.array(scale)) @ coef + b
+
+    _check_path(path, x, f)
+
+
+def test_network_forecast_with_fitted_model_matches_brute_force(spark):
+    model, _, _ = md.fit_neural_network(_frame(spark, 200), passes=5)
+    start, x = _start(spark)
+    path = fc.recursive_forecast_scored(start, md.custom_scorer(model, md.mlp_forward), inputs=FEATURE_NAMES)
+    mu, sd = model["label"]
+
+    def f(rows):
+        return md.mlp_forward((rows - model["shift"]) / model["scale"], model["params"]) * sd + mu
+
+    _check_path(path, x, f)
