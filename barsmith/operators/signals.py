@@ -220,3 +220,92 @@ def trade_plan(signals: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         ((sig == "STRONG BUY") & F.coalesce(F.col("rsi") > CAUTION_RSI, F.lit(False))).alias("caution"),
         pick(5).alias("note"),
     ).withColumn("caution", F.coalesce(F.col("caution"), F.lit(False)))
+
+
+# --- the signal as of every past session -------------------------------------------------------
+
+BUY_LEVELS = ("STRONG BUY", "BUY")
+SELL_LEVELS = ("SELL", "STRONG SELL")
+HOLD_BAND = 0.5
+
+
+def signal_history(
+    features: DataFrame,
+    keys: Sequence[str] = KEYS,
+    order: str = ORDER,
+    days: int = 5,
+    y: str = "close",
+    x: str = "sma_5",
+) -> DataFrame:
+    """The stand-in trade signal as it would have read on every feature row.
+
+    On each row the close-on-sma_5 least-squares line is fitted over that
+    row and the rows before it only (an expanding window, so nothing from
+    the future leaks in), and the ``days``-step forecast is rolled forward
+    from the row as the live forecast does: step 2 repeats step 1, and each
+    later step feeds the previous prediction back as sma_5.  The outcome is
+    the close ``days`` rows later; a signal is a ``hit`` when a buy level was
+    followed by a rise, a sell level by a fall, or a hold by a move inside
+    the hold band.  Rows too close to the end have no outcome yet (NULL).
+    All of it is window functions over one partitioning per instrument.
+    """
+    if days < 1:
+        raise ValueError("days must be >= 1")
+    w = Window.partitionBy(*keys).orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    a, b = F.regr_intercept(F.col(y), F.col(x)).over(upto), F.regr_slope(F.col(y), F.col(x)).over(upto)
+    fitted = features.select(*keys, order, F.col(y).alias("close"), F.col(x).alias("_x"), a.alias("a"), b.alias("b"),
+                             F.lead(F.col(y), days).over(w).alias("outcome_close"))
+    p = F.col("a") + F.col("b") * F.col("_x")
+    for _ in range(3, days + 1):
+        p = F.col("a") + F.col("b") * p
+    expected = pct_change(F.col("forecast_close"), F.col("close"))
+    realized = pct_change(F.col("outcome_close"), F.col("close"))
+    sig = F.col("signal")
+    hit = (
+        F.when(sig.isNull() | F.col("realized_pct").isNull(), F.lit(None))
+        .when(sig.isin(*BUY_LEVELS), F.col("realized_pct") > 0)
+        .when(sig.isin(*SELL_LEVELS), F.col("realized_pct") < 0)
+        .otherwise((F.col("realized_pct") > -HOLD_BAND) & (F.col("realized_pct") <= HOLD_BAND))
+    )
+    return (
+        fitted.withColumn("forecast_close", p)
+        .withColumns({"expected_pct": expected, "realized_pct": realized})
+        .withColumns({"signal": trade_signal(F.col("expected_pct")), "realized_signal": trade_signal(F.col("realized_pct"))})
+        .withColumn("hit", hit)
+        .select(*keys, order, "close", "forecast_close", "expected_pct", "signal", "outcome_close", "realized_pct",
+                "realized_signal", "hit")
+    )
+
+
+def signal_hit_rates(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per instrument and signal level: how often the as-of signal was right.
+
+    ``signals`` counts rows with that signal, ``scored`` those with an
+    outcome; ``hit_rate`` is the share that were hits and ``exact_rate`` the share
+    whose outcome earned the same level.  One partial aggregation.
+    """
+    scored = F.col("hit").isNotNull()
+    return (
+        history.where(F.col("signal").isNotNull())
+        .groupBy(*keys, "signal")
+        .agg(
+            F.count(F.lit(1)).alias("signals"),
+            F.count(F.when(scored, 1)).alias("scored"),
+            F.count(F.when(F.col("hit"), 1)).alias("hits"),
+            F.count(F.when(scored & (F.col("realized_signal") == F.col("signal")), 1)).alias("exact"),
+            F.avg("expected_pct").alias("mean_expected_pct"),
+            F.avg(F.when(scored, F.col("realized_pct"))).alias("mean_realized_pct"),
+        )
+        .select(
+            *keys,
+            "signal",
+            "signals",
+            "scored",
+            "hits",
+            safe_div(F.col("hits"), F.col("scored")).alias("hit_rate"),
+            safe_div(F.col("exact"), F.col("scored")).alias("exact_rate"),
+            "mean_expected_pct",
+            "mean_realized_pct",
+        )
+    )

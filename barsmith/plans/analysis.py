@@ -289,6 +289,16 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.approx_quantiles(returns_of(features(spark, data_dir)))
 
 
+def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in signal recomputed as of every feature row, with its outcome five rows later."""
+    return sg.signal_history(features(spark, data_dir))
+
+
+def signal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each signal level would have been right, per instrument."""
+    return sg.signal_hit_rates(sg.signal_history(features(spark, data_dir)))
+
+
 # --- the same tables in plain SQL, for checking the Spark plans --------------------------
 
 STAND_IN_PREDICTIONS_SQL = f"""
@@ -570,3 +580,40 @@ RETURN_HISTOGRAM_SQL = _histogram_sql(DAILY_RETURNS_SQL, "instrument_id", "ret_p
 RESIDUAL_HISTOGRAM_SQL = _histogram_sql(
     f"SELECT *, actual - prediction AS residual FROM ({STAND_IN_PREDICTIONS_SQL})", "instrument_id, model", "residual", 30
 )
+
+SIGNAL_HISTORY_SQL = f"""
+WITH h AS (
+  SELECT instrument_id, trade_date, close, sma_5,
+    regr_intercept(close, sma_5) OVER u AS a, regr_slope(close, sma_5) OVER u AS b,
+    lead(close, 5) OVER (PARTITION BY instrument_id ORDER BY trade_date) AS outcome_close
+  FROM ({FEATURE_TABLE_SQL})
+  WINDOW u AS (PARTITION BY instrument_id ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+p AS (SELECT *, a + b * (a + b * (a + b * (a + b * sma_5))) AS forecast_close FROM h),
+c AS (SELECT *,
+    CASE WHEN close <> 0 THEN 100.0 * (forecast_close - close) / close END AS expected_pct,
+    CASE WHEN close <> 0 THEN 100.0 * (outcome_close - close) / close END AS realized_pct FROM p),
+s AS (SELECT *,
+    CASE WHEN expected_pct IS NULL THEN NULL WHEN expected_pct > 2 THEN 'STRONG BUY' WHEN expected_pct > 0.5 THEN 'BUY'
+         WHEN expected_pct > -0.5 THEN 'HOLD' WHEN expected_pct > -2 THEN 'SELL' ELSE 'STRONG SELL' END AS signal,
+    CASE WHEN realized_pct IS NULL THEN NULL WHEN realized_pct > 2 THEN 'STRONG BUY' WHEN realized_pct > 0.5 THEN 'BUY'
+         WHEN realized_pct > -0.5 THEN 'HOLD' WHEN realized_pct > -2 THEN 'SELL' ELSE 'STRONG SELL' END AS realized_signal
+  FROM c)
+SELECT instrument_id, trade_date, close, forecast_close, expected_pct, signal, outcome_close, realized_pct, realized_signal,
+  CASE WHEN signal IS NULL OR realized_pct IS NULL THEN NULL
+       WHEN signal IN ('STRONG BUY', 'BUY') THEN realized_pct > 0
+       WHEN signal IN ('SELL', 'STRONG SELL') THEN realized_pct < 0
+       ELSE realized_pct > -0.5 AND realized_pct <= 0.5 END AS hit
+FROM s
+"""
+
+SIGNAL_HIT_RATE_SQL = f"""
+SELECT instrument_id, signal, count(*) AS signals, count(hit) AS scored,
+  count(*) FILTER (WHERE hit) AS hits,
+  CASE WHEN count(hit) > 0 THEN (count(*) FILTER (WHERE hit))::DOUBLE / count(hit) END AS hit_rate,
+  CASE WHEN count(hit) > 0
+       THEN (count(*) FILTER (WHERE hit IS NOT NULL AND realized_signal = signal))::DOUBLE / count(hit) END AS exact_rate,
+  avg(expected_pct) AS mean_expected_pct,
+  avg(realized_pct) FILTER (WHERE hit IS NOT NULL) AS mean_realized_pct
+FROM ({SIGNAL_HISTORY_SQL}) WHERE signal IS NOT NULL
+GROUP BY instrument_id, signal
+"""

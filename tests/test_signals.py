@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,50 @@ def test_active_instruments_within_five_percent(spark):
     got = {r["venue"]: r for r in active_instruments(df).collect()}
     assert abs(got["EXA"]["instruments"] - 3000) <= 150
     assert got["EXA"]["prints"] == 9000 and got[None]["instruments"] == 1
+
+
+def _expanding_signal(closes, smas, t, days=5):
+    """Brute force: OLS of close on sma_5 over rows 0..t, then the five-step roll."""
+    x, y = np.array(smas[: t + 1]), np.array(closes[: t + 1])
+    if len(x) < 2 or np.all(x == x[0]):
+        return None
+    b = float(np.sum((x - x.mean()) * (y - y.mean())) / np.sum((x - x.mean()) ** 2))
+    a = float(y.mean() - b * x.mean())
+    p = a + b * smas[t]
+    for _ in range(3, days + 1):
+        p = a + b * p
+    return p
+
+
+def test_signal_history_matches_brute_force(spark):
+    # Made-up series: instrument 1 wanders, instrument 2 starts with a flat
+    # sma_5 (undefined slope) and is too short for any outcome.
+    rng = np.random.default_rng(3)
+    c1 = (100 + np.cumsum(rng.normal(0, 2, 40))).tolist()
+    s1 = (100 + np.cumsum(rng.normal(0, 1, 40))).tolist()
+    c2, s2 = [50.0, 51.0, 49.0, 52.0], [50.0, 50.0, 50.0, 51.0]
+    rows = [(1, dt.date(2024, 1, 1) + dt.timedelta(days=i), c1[i], s1[i]) for i in range(40)]
+    rows += [(2, dt.date(2024, 1, 1) + dt.timedelta(days=i), c2[i], s2[i]) for i in range(4)]
+    df = spark.createDataFrame(rows, "instrument_id long, trade_date date, close double, sma_5 double")
+    got = {(r["instrument_id"], r["trade_date"]): r for r in sg.signal_history(df).collect()}
+    assert len(got) == 44
+    for inst, closes, smas in ((1, c1, s1), (2, c2, s2)):
+        for t in range(len(closes)):
+            r = got[(inst, dt.date(2024, 1, 1) + dt.timedelta(days=t))]
+            want = _expanding_signal(closes, smas, t)
+            if want is None:
+                assert r["forecast_close"] is None and r["signal"] is None and r["hit"] is None
+                continue
+            assert r["forecast_close"] == pytest.approx(want, rel=1e-9)
+            outcome = closes[t + 5] if t + 5 < len(closes) else None
+            assert r["outcome_close"] == outcome
+            if outcome is None:
+                assert r["hit"] is None
+            else:
+                realized = 100 * (outcome - closes[t]) / closes[t]
+                level = r["signal"]
+                want_hit = realized > 0 if "BUY" in level else realized < 0 if "SELL" in level else -0.5 < realized <= 0.5
+                assert r["hit"] == want_hit
+    rates = {(r["instrument_id"], r["signal"]): r for r in sg.signal_hit_rates(sg.signal_history(df)).collect()}
+    assert sum(r["signals"] for r in rates.values()) == sum(1 for r in got.values() if r["signal"] is not None)
+    assert all(r["scored"] == 0 for k, r in rates.items() if k[0] == 2)
