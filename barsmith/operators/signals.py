@@ -23,12 +23,19 @@ BAND_WIDE, BAND_NARROW = 1.5, 0.5
 MOMENTUM_PERIODS = (5, 20)
 
 
-def instrument_profile(features: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER, recent: int = RISK_WINDOW) -> DataFrame:
+def instrument_profile(
+    features: DataFrame,
+    keys: Sequence[str] = KEYS,
+    order: str = ORDER,
+    recent: int = RISK_WINDOW,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """History figures per instrument from its feature rows.
 
     Columns: last_date, last_close, last_rsi, last_width, recent_std,
     overall_std, mean_width, max_close, min_close, mean_volume, ret_mean,
-    ret_std, momentum_5, momentum_20, n_rows.
+    ret_std, momentum_5, momentum_20, n_rows, then the ``carry`` columns
+    taken from the last row.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -39,11 +46,12 @@ def instrument_profile(features: DataFrame, keys: Sequence[str] = KEYS, order: s
         "rsi",
         "bb_width",
         "volume",
+        *carry,
         (F.count(F.lit(1)).over(whole) - F.row_number().over(w)).alias("_back"),
         (F.lit(100.0) * (safe_div(F.col("close"), F.lag("close").over(w)) - F.lit(1.0))).alias("_ret"),
     )
     close_back = {p: F.max(F.when(F.col("_back") == p - 1, F.col("close"))) for p in MOMENTUM_PERIODS}
-    last = F.max_by(F.struct("close", "rsi", "bb_width"), F.col(order))
+    last = F.max_by(F.struct("close", "rsi", "bb_width", *carry), F.col(order))
     agg = rows.groupBy(*keys).agg(
         F.max(order).alias("last_date"),
         last.alias("_last"),
@@ -74,6 +82,7 @@ def instrument_profile(features: DataFrame, keys: Sequence[str] = KEYS, order: s
         "ret_std",
         *[pct_change(F.col("_last.close"), F.col(f"_c{p}")).alias(f"momentum_{p}") for p in MOMENTUM_PERIODS],
         "n_rows",
+        *[F.col(f"_last.{c}").alias(c) for c in carry],
     )
 
 

@@ -18,7 +18,7 @@ from barsmith.operators import signals as sg
 from barsmith.operators.features import time_split
 from barsmith.operators.indicators import daily_returns as returns_of
 from barsmith.plans.common import features, output_dir, shared_features, write_table
-from barsmith.plans.features import DAILY_RETURNS_SQL, FEATURE_TABLE_SQL, TIME_SPLIT_SQL
+from barsmith.plans.features import DAILY_RETURNS_SQL, FEATURE_TABLE_SQL, MOMENTUM_SQL, TIME_SPLIT_SQL
 from barsmith.sources.tables import read_table
 
 KEYS = ("instrument_id",)
@@ -232,17 +232,19 @@ def signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbought_oversold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which instruments are overbought or oversold now, and how risky; no model needed."""
-    feats = shared_features(spark, data_dir)
-    snap = fc.latest_snapshot(feats)
-    profile = sg.instrument_profile(feats)
-    return snap.join(profile, "instrument_id").select(
+    """Which instruments are overbought or oversold now, and how risky; no model needed.
+
+    The latest row and the recent deviation come from the same per-instrument
+    aggregation, so the feature windows run once and nothing is written.
+    """
+    profile = sg.instrument_profile(features(spark, data_dir), carry=("symbol",))
+    return profile.select(
         "instrument_id",
         "symbol",
-        snap["last_date"],
-        "close",
-        "rsi",
-        sg.rsi_zone(F.col("rsi")).alias("zone"),
+        "last_date",
+        F.col("last_close").alias("close"),
+        F.col("last_rsi").alias("rsi"),
+        sg.rsi_zone(F.col("last_rsi")).alias("zone"),
         "recent_std",
         sg.risk_level(F.col("recent_std")).alias("risk"),
     )
@@ -506,6 +508,29 @@ SELECT instrument_id, signal,
 FROM s JOIN f USING (instrument_id) JOIN r USING (instrument_id)
 """
 
+SIGNAL_REPORT_SQL = f"""
+WITH s AS ({LATEST_SNAPSHOT_SQL}),
+m AS (SELECT instrument_id, regr_intercept(close, sma_5) AS a, regr_slope(close, sma_5) AS b
+      FROM ({FEATURE_TABLE_SQL}) GROUP BY instrument_id),
+e AS (SELECT t.instrument_id, count(*) AS n, sum((t.close - (m.a + m.b * t.sma_5)) ^ 2) AS sse,
+        var_pop(t.close) * count(*) AS sst
+      FROM ({TIME_SPLIT_SQL}) t JOIN m USING (instrument_id) WHERE t.is_test GROUP BY t.instrument_id),
+fit AS (SELECT instrument_id, CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+                                   ELSE 1.0 - sse / sst END AS r2 FROM e)
+SELECT s.instrument_id, s.symbol, 'sma5_linear' AS model, fit.r2, tr.final_change_pct AS expected_return_pct,
+  mo.momentum_5, mo.momentum_20, sig.signal, ra.risk, ra.relative AS relative_volatility,
+  CASE WHEN s.rsi > 70 THEN 'overbought' WHEN s.rsi < 30 THEN 'oversold' ELSE 'neutral' END AS rsi_zone,
+  CASE WHEN s.macd > s.macd_signal THEN 'bullish' ELSE 'bearish' END AS macd_bias,
+  br.regime AS band_regime, tp.position_size, tp.target_price, tp.stop_loss
+FROM s LEFT JOIN fit USING (instrument_id)
+  LEFT JOIN ({FORECAST_TREND_SUMMARY_SQL}) tr USING (instrument_id)
+  LEFT JOIN ({MOMENTUM_SQL}) mo USING (instrument_id)
+  LEFT JOIN ({TRADE_SIGNAL_SQL}) sig USING (instrument_id)
+  LEFT JOIN ({RISK_ASSESSMENT_SQL}) ra USING (instrument_id)
+  LEFT JOIN ({BAND_REGIME_SQL}) br USING (instrument_id)
+  LEFT JOIN ({TRADE_PLAN_SQL}) tp USING (instrument_id)
+"""
+
 OVERBOUGHT_OVERSOLD_SCAN_SQL = f"""
 SELECT s.instrument_id, s.symbol, s.last_date, s.close, s.rsi,
   CASE WHEN s.rsi > 70 THEN 'overbought' WHEN s.rsi < 30 THEN 'oversold' ELSE 'neutral' END AS zone,

@@ -54,6 +54,7 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_trend_summary": a.FORECAST_TREND_SUMMARY_SQL,
     "trade_plan": a.TRADE_PLAN_SQL,
     "overbought_oversold_scan": a.OVERBOUGHT_OVERSOLD_SCAN_SQL,
+    "signal_report": a.SIGNAL_REPORT_SQL,
     "default_model_policy": a.DEFAULT_MODEL_POLICY_SQL,
     "model_grade_and_ensemble_hint": a.MODEL_GRADE_AND_ENSEMBLE_HINT_SQL,
     "dashboard_series": a.DASHBOARD_SERIES_SQL,
