@@ -29,14 +29,18 @@ def instrument_profile(
     order: str = ORDER,
     recent: int = RISK_WINDOW,
     carry: Sequence[str] = (),
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """History figures per instrument from its feature rows.
 
     Columns: last_date, last_close, last_rsi, last_width, recent_std,
     overall_std, mean_width, max_close, min_close, mean_volume, ret_mean,
     ret_std, momentum_5, momentum_20, n_rows, then the ``carry`` columns
-    taken from the last row.
+    taken from the last row, then the ``extra`` aggregates by name.  The
+    extra aggregates see every row's columns plus ``_n`` (the series
+    length) and ``_back`` (rows after this one).
     """
+    extra = extra or {}
     w = Window.partitionBy(*keys).orderBy(order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = features.select(
@@ -46,7 +50,8 @@ def instrument_profile(
         "rsi",
         "bb_width",
         "volume",
-        *carry,
+        *[c for c in carry if c not in ("close", "rsi", "bb_width", "volume")],
+        F.count(F.lit(1)).over(whole).alias("_n"),
         (F.count(F.lit(1)).over(whole) - F.row_number().over(w)).alias("_back"),
         (F.lit(100.0) * (safe_div(F.col("close"), F.lag("close").over(w)) - F.lit(1.0))).alias("_ret"),
     )
@@ -65,6 +70,7 @@ def instrument_profile(
         F.stddev_samp("_ret").alias("ret_std"),
         F.count(F.lit(1)).alias("n_rows"),
         *[c.alias(f"_c{p}") for p, c in close_back.items()],
+        *[c.alias(name) for name, c in extra.items()],
     )
     return agg.select(
         *keys,
@@ -83,6 +89,7 @@ def instrument_profile(
         *[pct_change(F.col("_last.close"), F.col(f"_c{p}")).alias(f"momentum_{p}") for p in MOMENTUM_PERIODS],
         "n_rows",
         *[F.col(f"_last.{c}").alias(c) for c in carry],
+        *extra,
     )
 
 
@@ -199,6 +206,17 @@ PLAN_RULES = (
 CAUTION_RSI = 60.0
 
 
+def plan_rule(field: int, signal: Column) -> Column:
+    """Value of rule field ``field`` (an index into PLAN_RULES rows) for each signal."""
+    expr = None
+    for rule in PLAN_RULES:
+        v = rule[field]
+        if v is None:
+            continue
+        expr = F.when(signal == rule[0], F.lit(v)) if expr is None else expr.when(signal == rule[0], F.lit(v))
+    return expr
+
+
 def trade_plan(signals: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Position size and price levels for each signal.
 
@@ -207,27 +225,17 @@ def trade_plan(signals: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     so there is no join at all.
     """
     sig = F.col("signal")
-
-    def pick(i: int) -> Column:
-        expr = None
-        for rule in PLAN_RULES:
-            v = rule[i]
-            if v is None:
-                continue
-            expr = (F.when(sig == rule[0], F.lit(v)) if expr is None else expr.when(sig == rule[0], F.lit(v)))
-        return expr
-
     p, c = F.col("forecast_price"), F.col("last_close")
     return signals.select(
         *keys,
         "signal",
-        pick(1).alias("position_size"),
+        plan_rule(1, sig).alias("position_size"),
         p.alias("forecast_price"),
-        (pick(2) * p).alias("target_price"),
-        (pick(3) * c).alias("stop_loss"),
-        (pick(4) * c).alias("reentry_price"),
+        (plan_rule(2, sig) * p).alias("target_price"),
+        (plan_rule(3, sig) * c).alias("stop_loss"),
+        (plan_rule(4, sig) * c).alias("reentry_price"),
         ((sig == "STRONG BUY") & F.coalesce(F.col("rsi") > CAUTION_RSI, F.lit(False))).alias("caution"),
-        pick(5).alias("note"),
+        plan_rule(5, sig).alias("note"),
     ).withColumn("caution", F.coalesce(F.col("caution"), F.lit(False)))
 
 

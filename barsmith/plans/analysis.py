@@ -15,7 +15,7 @@ from barsmith.operators import evaluation as ev
 from barsmith.operators import forecast as fc
 from barsmith.operators import reports as rp
 from barsmith.operators import signals as sg
-from barsmith.operators.features import time_split
+from barsmith.operators.features import TEST_SIZE
 from barsmith.operators.indicators import daily_returns as returns_of
 from barsmith.plans.common import features, output_dir, shared_features, write_table
 from barsmith.plans.features import DAILY_RETURNS_SQL, FEATURE_TABLE_SQL, MOMENTUM_SQL, TIME_SPLIT_SQL
@@ -189,45 +189,73 @@ def trade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signal_report(feats: DataFrame) -> DataFrame:
-    model = fc.linear_stand_in(feats)
-    test = time_split(feats).where("is_test").join(model, "instrument_id")
-    fit = test.groupBy("instrument_id").agg(
-        ev.r_squared(F.col("close"), F.col("a") + F.col("b") * F.col("sma_5")).alias("r2")
+    """The report in one window pass and one aggregation per instrument.
+
+    The stand-in line (close on sma_5 over all rows) and the centred sums of
+    the test rows are aggregated together with the history profile, so the
+    test R² follows without a second pass:
+    SSE = Syy - 2b·Sxy + b²·Sxx + n·(ȳ - a - b·x̄)² over the test rows, and
+    SST = Syy.  The five-step forecast of a line is arithmetic on the last
+    row: step 2 repeats step 1 and each later step applies the line again.
+    """
+    y, x = F.col("close"), F.col("sma_5")
+    test = F.col("_back") < F.ceil(F.col("_n") * F.lit(TEST_SIZE))
+    yt, xt = F.when(test, y), F.when(test, x)
+    extra = {
+        "a": F.regr_intercept(y, x),
+        "b": F.regr_slope(y, x),
+        "_tn": F.count(F.when(test, F.lit(1))),
+        "_ty": F.regr_avgy(yt, xt),
+        "_tx": F.regr_avgx(yt, xt),
+        "_syy": F.regr_syy(yt, xt),
+        "_sxx": F.regr_sxx(yt, xt),
+        "_sxy": F.regr_sxy(yt, xt),
+    }
+    p = sg.instrument_profile(feats, carry=("symbol", "sma_5", "macd", "macd_signal"), extra=extra)
+    a, b = F.col("a"), F.col("b")
+    sse = (
+        F.col("_syy") - F.lit(2.0) * b * F.col("_sxy") + b * b * F.col("_sxx")
+        + F.col("_tn") * F.pow(F.col("_ty") - a - b * F.col("_tx"), 2)
+    )
+    sst = F.col("_syy")
+    r2 = (
+        F.when(F.col("_tn") < 2, F.lit(None).cast("double"))
+        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .otherwise(F.lit(1.0) - F.try_divide(sse, sst))
     )
-    profile = sg.instrument_profile(feats)
-    snap = fc.latest_snapshot(feats)
-    path = _forecast(feats, model)
-    trend = sg.trend_summary(sg.forecast_change(path))
-    plan = _plan_from(path, trend, snap).drop("signal")
+    forecast = a + b * F.col("sma_5")
+    for _ in range(3, fc.HORIZON + 1):
+        forecast = a + b * forecast
+    final = F.lit(100.0) * F.try_divide(F.col("forecast_price") - F.col("last_close"), F.col("last_close"))
+    sig = F.col("signal")
     return (
-        snap.join(profile, "instrument_id")
-        .join(fit, "instrument_id", "left")
-        .join(trend, "instrument_id", "left")
-        .join(plan, "instrument_id", "left")
+        p.withColumns({"r2": r2, "forecast_price": forecast})
+        .withColumn("expected_return_pct", final)
+        .withColumn("signal", sg.trade_signal(F.col("expected_return_pct")))
         .select(
             "instrument_id",
             "symbol",
             F.lit(STAND_IN_MODEL).alias("model"),
             "r2",
-            F.col("final_change_pct").alias("expected_return_pct"),
+            "expected_return_pct",
             "momentum_5",
             "momentum_20",
-            sg.trade_signal(F.col("final_change_pct")).alias("signal"),
+            "signal",
             sg.risk_level(F.col("recent_std")).alias("risk"),
             F.try_divide(F.col("recent_std"), F.col("overall_std")).alias("relative_volatility"),
-            sg.rsi_zone(snap["rsi"]).alias("rsi_zone"),
+            sg.rsi_zone(F.col("last_rsi")).alias("rsi_zone"),
             sg.macd_bias(F.col("macd"), F.col("macd_signal")).alias("macd_bias"),
             sg.band_regime(F.col("last_width"), F.col("mean_width")).alias("band_regime"),
-            "position_size",
-            "target_price",
-            "stop_loss",
+            sg.plan_rule(1, sig).alias("position_size"),
+            (sg.plan_rule(2, sig) * F.col("forecast_price")).alias("target_price"),
+            (sg.plan_rule(3, sig) * F.col("last_close")).alias("stop_loss"),
         )
     )
 
 
 def signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One advisory record per instrument, written as the signal report table."""
-    report = _signal_report(shared_features(spark, data_dir))
+    report = _signal_report(features(spark, data_dir))
     return write_table(report, f"{output_dir(spark, 'signal_report')}/report")
 
 
@@ -256,7 +284,7 @@ def top_signal_symbols(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     ``orderBy(...).limit(k)`` plans as a per-partition top-k merged on one
     task, so only k rows per partition ever move.
     """
-    report = _signal_report(shared_features(spark, data_dir)).where(F.col("expected_return_pct").isNotNull())
+    report = _signal_report(features(spark, data_dir)).where(F.col("expected_return_pct").isNotNull())
     order = [F.col("expected_return_pct").desc(), F.col("instrument_id").asc()]
     top = report.orderBy(*order).limit(k)
     return top.select(
