@@ -12,7 +12,9 @@ from barsmith.sources.tables import read_table
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_lines(read_table(spark, data_dir, "bar_file_lines"))
+    """Classified lines; the parsed lines are written once to the shared folder."""
+    parsed = f"{output_dir(spark, 'bar_file_parse')}/parsed"
+    return classify_lines(read_table(spark, data_dir, "bar_file_lines"), stage=lambda df: write_table(df, parsed))
 
 
 def load_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,15 +17,27 @@ file is its header.  The rules:
   a missing turnover column is not a missing cell;
 * one row per (symbol, date) survives: lowest file_id, then lowest line_no.
 
-The symbol is the file name up to its last underscore.  Lines are
-hash-partitioned by symbol once; the per-file window (header, rejection),
-the per-date deduplication and the per-symbol numbering all run inside
-that partitioning, so loading costs a single shuffle.  Every data line ends
-in exactly one of the clean table or the quarantine.
+The symbol is the file name up to its last underscore.  Every data line
+ends in exactly one of the clean table or the quarantine.
+
+No step gathers all lines of one file, symbol or date in one task, so a
+huge file or a date delivered in many copies does not stall the load:
+
+* the header is a one-row-per-file lookup taken from line 1 and joined
+  back by file (AQE splits a skewed file's partition in that join);
+* a file's rejection is a partial aggregate per file, joined back the same
+  way;
+* the winner of each (symbol, date) is a ``min_by`` partial aggregate over
+  the candidates, joined back on the unique ``line_id``.
+
+Only the final numbering windows over one symbol's kept rows, which hold
+at most one row per date.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,31 +84,35 @@ def parse_number(text: Column) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every non-empty line with its parsed values and its fate.
 
+    The parsed lines feed three steps (file rejection, the per-date winner
+    and the final assembly).  ``stage``, when given, materialises them once,
+    for example by writing them to the shared folder and reading them back,
+    so the lines are scanned and parsed a single time.
+
     Returns ``line_id, file_id, line_no, symbol, is_header, file_rejected,
     complete, trade_date, open, high, low, close, volume, turnover, reason``
     where reason is NULL for a kept row and 'bad_file', 'missing_cell' or
     'duplicate' otherwise (NULL on header lines, which are neither).
     """
     text = F.regexp_replace(F.col("line"), r"\r$", "")
-    base = (
-        lines.select(
-            "line_id",
-            "file_id",
-            "line_no",
-            F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1).alias("symbol"),
-            text.alias("_text"),
-        )
-        .where((F.col("line_no") == 1) | (_strip(F.col("_text")) != ""))
-        .repartition("symbol")
-    )
-    per_file = Window.partitionBy("symbol", "file_id")
+    base = lines.select(
+        "line_id",
+        "file_id",
+        "line_no",
+        F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1).alias("symbol"),
+        text.alias("_text"),
+    ).where((F.col("line_no") == 1) | (_strip(F.col("_text")) != ""))
+    file_keys = ["symbol", "file_id"]
     header = F.transform(F.split(F.col("_text"), ","), lambda c: _strip(c))
-    base = base.withColumn(
-        "_header", F.first(F.when(F.col("line_no") == 1, header), ignorenulls=True).over(per_file)
-    ).withColumn("is_header", F.col("line_no") == 1)
+    headers = (
+        base.where(F.col("line_no") == 1)
+        .groupBy(*file_keys)
+        .agg(F.min_by(header, F.col("line_id")).alias("_header"))
+    )
+    base = base.join(headers, file_keys, "left").withColumn("is_header", F.col("line_no") == 1)
     cells = F.transform(F.split(F.col("_text"), _FIELD_SPLIT), lambda c: _unquote(c))
     base = base.withColumn("_cells", F.when(~F.col("is_header"), cells))
 
@@ -129,23 +145,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for c in REQUIRED:
         complete = complete & F.col(c).isNotNull()
     complete = complete & (~F.col("_has_turnover") | F.col("turnover").isNotNull())
-    parsed = parsed.withColumns(
-        {
-            "file_rejected": F.max(malformed.cast("int")).over(per_file) == 1,
-            "complete": F.coalesce(complete, F.lit(False)),
-        }
-    )
+    parsed = parsed.withColumns({"_malformed": malformed, "complete": F.coalesce(complete, F.lit(False))})
+    if stage is not None:
+        parsed = stage(parsed)
+    rejected = parsed.groupBy(*file_keys).agg(F.bool_or(F.coalesce(F.col("_malformed"), F.lit(False))).alias("file_rejected"))
+    parsed = parsed.join(rejected, file_keys, "left")
     candidate = ~F.col("file_rejected") & F.col("complete")
-    first = Window.partitionBy("symbol", "trade_date").orderBy((~candidate).alias("_late"), "file_id", "line_no")
-    winner = F.when(candidate, F.row_number().over(first) == 1)
-    parsed = parsed.withColumn("_winner", winner)
+    winners = (
+        parsed.where(candidate)
+        .groupBy("symbol", "trade_date")
+        .agg(F.min_by(F.col("line_id"), F.struct("file_id", "line_no", "line_id")).alias("line_id"))
+        .select("line_id", F.lit(True).alias("_winner"))
+    )
+    parsed = parsed.join(winners, "line_id", "left")
     reason = (
         F.when(F.col("is_header"), F.lit(None))
         .when(F.col("file_rejected"), F.lit("bad_file"))
         .when(~F.col("complete"), F.lit("missing_cell"))
-        .when(~F.col("_winner"), F.lit("duplicate"))
+        .when(F.col("_winner").isNull(), F.lit("duplicate"))
+    )
+    return parsed.withColumn("reason", reason).select(
+        "line_id", "file_id", "line_no", "symbol", "is_header", "trade_date", "open", "high", "low", "close",
+        "volume", "turnover", "file_rejected", "complete", "reason",
     )
-    return parsed.withColumn("reason", reason).drop("_count_ok", "_has_turnover", "_date_text", "_winner")
 
 
 def clean_table(classified: DataFrame) -> DataFrame:
