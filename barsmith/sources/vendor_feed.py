@@ -6,11 +6,13 @@ replays repeat a bar_id and so change nothing.  A current record with a
 missing price, volume or turnover leaves its pair without a bar, even if an
 older revision was complete.
 
-``current_records`` hash-partitions the feed by instrument once; the
-per-pair ``max_by`` and every later per-instrument window then run inside that
-partitioning, so the whole path from feed to feature table has one exchange.
-A daily series is bounded by the number of sessions, so one instrument's
-history always fits one task.
+``current_records`` is a partial aggregation per (instrument_id,
+trade_date): each map task first collapses the replays and revisions it
+holds, so a pair or an instrument with a flood of records moves only one
+row per map task.  Only the current bars (one per pair) are then
+hash-partitioned by instrument for the indicator windows.  A daily series
+is bounded by the number of sessions, so one instrument's clean history
+always fits one task.
 """
 
 from __future__ import annotations
@@ -56,8 +58,7 @@ def current_records(feed: DataFrame) -> DataFrame:
     """The current record of every (instrument_id, trade_date) pair."""
     payload = [c for c in feed.columns if c not in KEY]
     return (
-        feed.repartition("instrument_id")
-        .groupBy(*KEY)
+        feed.groupBy(*KEY)
         .agg(F.max_by(F.struct(*payload), version_order()).alias("r"))
         .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in payload])
     )
@@ -97,15 +98,12 @@ def rejected_bars(feed: DataFrame) -> DataFrame:
 def quality_report(feed: DataFrame) -> DataFrame:
     """Per instrument, what cleaning the feed had to fix.
 
-    The feed is partitioned by instrument once; distinct records (with
-    their copy counts), per-date figures and per-instrument totals are then
-    aggregated inside that partitioning and joined on instrument_id.
+    Distinct records (with their copy counts), per-date figures and
+    per-instrument totals are partial aggregations, so copies collapse on
+    the map side before any shuffle; the two per-instrument results are
+    joined on instrument_id.
     """
-    distinct = (
-        feed.repartition("instrument_id")
-        .groupBy(*feed.columns)
-        .agg(F.count("*").alias("_copies"))
-    )
+    distinct = feed.groupBy(*feed.columns).agg(F.count("*").alias("_copies"))
     per_date = distinct.groupBy(*KEY).agg(
         F.countDistinct("revision").alias("_revs"),
         F.max_by(F.struct(*[F.col(c) for c in REQUIRED]), version_order()).alias("_cur"),
