@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,26 +59,39 @@ def time_split(features: DataFrame, keys: Sequence[str] = KEYS, order: str = ORD
     return df.withColumn("is_test", F.col("rn") >= F.col("n") - n_test)
 
 
-def _stats(matrix: DataFrame, aggs) -> list[tuple]:
-    train = matrix.where(~F.col("is_test"))
-    row = train.agg(*[a(F.col("features")[k]).alias(f"s{k}") for k in range(len(FEATURE_NAMES)) for a in aggs]).first()
-    m = len(aggs)
-    return [tuple(row[k * m + j] for j in range(m)) for k in range(len(FEATURE_NAMES))]
+def _summary(matrix: DataFrame, metrics: Sequence[str]):
+    """MLlib ``Summarizer`` metrics of the training rows' feature vectors, or None without rows.
+
+    One aggregate over the vector column (online mean and variance) instead
+    of one SQL aggregate per feature position.
+    """
+    train = matrix.where(~F.col("is_test")).select(array_to_vector(F.col("features")).alias("_v"))
+    summary = Summarizer.metrics("count", *metrics).summary(F.col("_v")).alias("s")
+    row = train.select(summary).first()
+    if row is None or row["s"] is None or row["s"]["count"] == 0:
+        return None
+    return row["s"]
 
 
 def standard_fit(matrix: DataFrame) -> tuple[list[float], list[float]]:
     """Mean and population deviation (0 replaced by 1) of each feature over training rows."""
-    pairs = _stats(matrix, (F.avg, F.stddev_pop))
-    mean = [float(a) if a is not None else 0.0 for a, _ in pairs]
-    scale = [float(s) if s not in (None, 0.0) and not math.isnan(s) else 1.0 for _, s in pairs]
+    s = _summary(matrix, ("mean", "variance"))
+    if s is None:
+        return [0.0] * len(FEATURE_NAMES), [1.0] * len(FEATURE_NAMES)
+    n = int(s["count"])
+    mean = [float(m) for m in s["mean"]]
+    pop_var = [float(v) * (n - 1) / n for v in s["variance"]]
+    scale = [math.sqrt(v) if v > 0 and not math.isnan(v) else 1.0 for v in pop_var]
     return mean, scale
 
 
 def minmax_fit(matrix: DataFrame) -> tuple[list[float], list[float]]:
     """Minimum and range (0 replaced by 1) of each feature over training rows."""
-    pairs = _stats(matrix, (F.min, F.max))
-    lo = [float(a) if a is not None else 0.0 for a, _ in pairs]
-    rng = [float(b - a) if a is not None and b != a else 1.0 for a, b in pairs]
+    s = _summary(matrix, ("min", "max"))
+    if s is None:
+        return [0.0] * len(FEATURE_NAMES), [1.0] * len(FEATURE_NAMES)
+    lo = [float(a) for a in s["min"]]
+    rng = [float(b) - float(a) if b != a else 1.0 for a, b in zip(s["min"], s["max"])]
     return lo, rng
 
 
