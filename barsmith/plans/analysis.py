@@ -46,6 +46,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_metrics(spark, data_dir), f"{output_dir(spark, 'metrics')}/metrics")
 
 
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in model metrics and ranks over four rolling-origin folds per instrument."""
+    return ev.walk_forward_evaluation(features(spark, data_dir))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _board(spark, data_dir)
 
@@ -670,3 +675,44 @@ SELECT instrument_id, signal, count(*) AS signals, count(hit) AS scored,
 FROM ({SIGNAL_HISTORY_SQL}) WHERE signal IS NOT NULL
 GROUP BY instrument_id, signal
 """
+
+WALK_FORWARD_EVALUATION_SQL = f"""
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY trade_date) - 1 AS rn,
+    count(*) OVER (PARTITION BY instrument_id) AS n
+  FROM ({FEATURE_TABLE_SQL})),
+s0 AS (SELECT *, CAST(floor(CAST(n AS DOUBLE) * 0.5) AS BIGINT) AS first_rn FROM f),
+r AS (
+  SELECT *, CAST(floor(CAST((rn - first_rn) * 4 AS DOUBLE) / CAST(n - first_rn AS DOUBLE)) + 1 AS INTEGER) AS fold
+  FROM s0 WHERE rn >= first_rn),
+p AS (
+  SELECT instrument_id, fold, m.model, close AS actual, m.prediction
+  FROM r, (SELECT unnest([
+     {{'model': 'lag1', 'prediction': r.close_lag_1}},
+     {{'model': 'sma5', 'prediction': r.sma_5}},
+     {{'model': 'sma20', 'prediction': r.sma_20}},
+     {{'model': 'leak', 'prediction': r.open + r.price_change}}], recursive := true)) m),
+a AS (
+  SELECT instrument_id, fold, model, count(*) AS n, avg((actual - prediction) ^ 2) AS mse,
+    avg(abs(actual - prediction)) AS mae, sum((actual - prediction) ^ 2) AS sse,
+    var_pop(actual) * count(*) AS sst
+  FROM p GROUP BY ALL),
+m AS (
+  SELECT instrument_id, fold, model, n, mse, mae, sqrt(mse) AS rmse,
+    CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+         ELSE 1.0 - sse / sst END AS r2
+  FROM a),
+s AS (
+  SELECT *, CASE WHEN r2 IS NOT NULL THEN
+      0.5 * r2
+      + 0.3 * (1 - CASE WHEN max(rmse) OVER g = 0 THEN 0 ELSE rmse / max(rmse) OVER g END)
+      + 0.2 * (1 - CASE WHEN max(mae) OVER g = 0 THEN 0 ELSE mae / max(mae) OVER g END) END AS score
+  FROM m WINDOW g AS (PARTITION BY instrument_id, fold)),
+k AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY instrument_id, fold ORDER BY score DESC NULLS LAST, model) AS INTEGER)
+    AS rank
+  FROM s)
+SELECT instrument_id, fold, model, n, mse, mae, rmse, r2, score, rank,
+  avg(rank) OVER (PARTITION BY instrument_id, model) AS mean_rank
+FROM k
+"""

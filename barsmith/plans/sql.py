@@ -61,6 +61,7 @@ ORACLE_SQL: dict[str, str] = {
     "return_histogram": a.RETURN_HISTOGRAM_SQL,
     "residual_histogram": a.RESIDUAL_HISTOGRAM_SQL,
     "signal_history": a.SIGNAL_HISTORY_SQL,
+    "walk_forward_evaluation": a.WALK_FORWARD_EVALUATION_SQL,
     "signal_hit_rate": a.SIGNAL_HIT_RATE_SQL,
     "clean_trade_prints": pr.CLEAN_PRINTS_SQL,
     "daily_bars_from_prints": pr.DAILY_BARS_FROM_PRINTS_SQL,
