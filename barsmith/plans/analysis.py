@@ -16,6 +16,7 @@ from barsmith.operators import forecast as fc
 from barsmith.operators import reports as rp
 from barsmith.operators import signals as sg
 from barsmith.operators.features import TEST_SIZE
+from barsmith.functions.dates import add_business_days
 from barsmith.operators.indicators import daily_returns as returns_of
 from barsmith.plans.common import features, output_dir, shared_features, write_table
 from barsmith.plans.features import DAILY_RETURNS_SQL, FEATURE_TABLE_SQL, MOMENTUM_SQL, TIME_SPLIT_SQL
@@ -100,25 +101,39 @@ def next_exchange_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.next_sessions(last.join(exchange, "instrument_id"), read_table(spark, data_dir, "trading_calendar"))
 
 
-def _forecast(feats: DataFrame, model: DataFrame | None = None) -> DataFrame:
-    """Five-step forecast of the per-instrument close-on-sma_5 stand-in model."""
-    model = fc.linear_stand_in(feats) if model is None else model
-    start = fc.latest_rows(feats.select("instrument_id", "trade_date", "close", *fc.FEEDBACK)).join(
-        model, "instrument_id"
+def _forecast(feats: DataFrame) -> DataFrame:
+    """Five-step forecast of the per-instrument close-on-sma_5 stand-in model.
+
+    The line and the last row come from one aggregation per instrument, and
+    each step's business date is a column of the same row, so the forecast
+    needs no join and reads the feature rows once.
+    """
+    last = F.max_by(F.struct("trade_date", "close", *fc.FEEDBACK), F.col("trade_date"))
+    start = (
+        feats.groupBy("instrument_id")
+        .agg(
+            F.regr_intercept(F.col("close"), F.col("sma_5")).alias("a"),
+            F.regr_slope(F.col("close"), F.col("sma_5")).alias("b"),
+            last.alias("_r"),
+        )
+        .select("instrument_id", "a", "b", *[F.col(f"_r.{c}").alias(c) for c in ("trade_date", "close", *fc.FEEDBACK)])
     )
-    path = fc.recursive_forecast(start, fc.linear_predictor())
-    dates = fc.future_business_dates(start.select("instrument_id", F.col("trade_date").alias("last_date")))
-    return path.join(dates, ["instrument_id", "step"]).select(
-        "instrument_id", F.col("step").cast("int"), "forecast_date", "last_close", "prediction"
+    path = fc.recursive_forecast(start, fc.linear_predictor(), keys=("instrument_id", "trade_date"))
+    return path.select(
+        "instrument_id",
+        F.col("step").cast("int"),
+        add_business_days(F.col("trade_date"), F.col("step")).alias("forecast_date"),
+        "last_close",
+        "prediction",
     )
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _forecast(shared_features(spark, data_dir))
+    return _forecast(features(spark, data_dir))
 
 
 def forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.forecast_change(_forecast(shared_features(spark, data_dir)))
+    return sg.forecast_change(_forecast(features(spark, data_dir)))
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, history: int = 30) -> DataFrame:
@@ -142,11 +157,11 @@ def _trend(feats: DataFrame) -> DataFrame:
 
 
 def forecast_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trend(shared_features(spark, data_dir))
+    return _trend(features(spark, data_dir))
 
 
 def trade_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _trend(shared_features(spark, data_dir))
+    t = _trend(features(spark, data_dir))
     return t.select("instrument_id", "final_change_pct", sg.trade_signal(F.col("final_change_pct")).alias("signal"))
 
 
