@@ -101,23 +101,23 @@ def next_exchange_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.next_sessions(last.join(exchange, "instrument_id"), read_table(spark, data_dir, "trading_calendar"))
 
 
-def _forecast(feats: DataFrame) -> DataFrame:
-    """Five-step forecast of the per-instrument close-on-sma_5 stand-in model.
-
-    The line and the last row come from one aggregation per instrument, and
-    each step's business date is a column of the same row, so the forecast
-    needs no join and reads the feature rows once.
-    """
-    last = F.max_by(F.struct("trade_date", "close", *fc.FEEDBACK), F.col("trade_date"))
-    start = (
+def _forecast_start(feats: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per instrument: the stand-in line (a, b), the last row's inputs and the ``carry`` columns."""
+    cols = ("trade_date", "close", *fc.FEEDBACK, *carry)
+    last = F.max_by(F.struct(*cols), F.col("trade_date"))
+    return (
         feats.groupBy("instrument_id")
         .agg(
             F.regr_intercept(F.col("close"), F.col("sma_5")).alias("a"),
             F.regr_slope(F.col("close"), F.col("sma_5")).alias("b"),
             last.alias("_r"),
         )
-        .select("instrument_id", "a", "b", *[F.col(f"_r.{c}").alias(c) for c in ("trade_date", "close", *fc.FEEDBACK)])
+        .select("instrument_id", "a", "b", *[F.col(f"_r.{c}").alias(c) for c in cols])
     )
+
+
+def _forecast_from(start: DataFrame) -> DataFrame:
+    """The five forecast steps of each start row; each step's business date is a column."""
     path = fc.recursive_forecast(start, fc.linear_predictor(), keys=("instrument_id", "trade_date"))
     return path.select(
         "instrument_id",
@@ -128,6 +128,16 @@ def _forecast(feats: DataFrame) -> DataFrame:
     )
 
 
+def _forecast(feats: DataFrame) -> DataFrame:
+    """Five-step forecast of the per-instrument close-on-sma_5 stand-in model.
+
+    The line and the last row come from one aggregation per instrument, and
+    each step's business date is a column of the same row, so the forecast
+    needs no join and reads the feature rows once.
+    """
+    return _forecast_from(_forecast_start(feats))
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(features(spark, data_dir))
 
@@ -199,13 +209,17 @@ def _plan_from(path: DataFrame, trend: DataFrame, snap: DataFrame) -> DataFrame:
     return sg.trade_plan(sig.join(final, "instrument_id").join(snap.select("instrument_id", "rsi"), "instrument_id"))
 
 
-def _plan(feats: DataFrame) -> DataFrame:
-    path = _forecast(feats)
-    return _plan_from(path, sg.trend_summary(sg.forecast_change(path)), fc.latest_snapshot(feats))
-
-
 def trade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(shared_features(spark, data_dir))
+    """Position size and price levels per instrument.
+
+    The plan reads the forecast path, its trend and the latest RSI.  All
+    three come from one per-instrument row, which is written (one row per
+    instrument) so the feature rows are read once.
+    """
+    start = _forecast_start(features(spark, data_dir), carry=("rsi",))
+    start = write_table(start, f"{output_dir(spark, 'trade_plan')}/start")
+    path = _forecast_from(start)
+    return _plan_from(path, sg.trend_summary(sg.forecast_change(path)), start)
 
 
 def _signal_report(feats: DataFrame) -> DataFrame:
