@@ -18,7 +18,7 @@ from barsmith.operators import signals as sg
 from barsmith.operators.features import TEST_SIZE
 from barsmith.functions.dates import add_business_days
 from barsmith.operators.indicators import daily_returns as returns_of
-from barsmith.plans.common import features, output_dir, shared_features, write_table
+from barsmith.plans.common import features, output_dir, write_table
 from barsmith.plans.features import DAILY_RETURNS_SQL, FEATURE_TABLE_SQL, MOMENTUM_SQL, TIME_SPLIT_SQL
 from barsmith.sources.tables import read_table
 
@@ -147,15 +147,31 @@ def forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, history: int = 30) -> DataFrame:
-    """The last ``history`` real closes followed by the forecast, numbered in date order."""
-    feats = shared_features(spark, data_dir)
-    recent = Window.partitionBy("instrument_id").orderBy(F.col("trade_date").desc())
-    actual = (
-        feats.select("instrument_id", "trade_date", "close", F.row_number().over(recent).alias("_r"))
+    """The last ``history`` real closes followed by the forecast, numbered in date order.
+
+    One window pass numbers each series from its end and attaches the
+    stand-in line (a whole-series window aggregate); only the last
+    ``history`` rows are kept and written (at most ``history`` rows per
+    instrument), and both the history and the forecast are cut from them.
+    """
+    w = Window.partitionBy("instrument_id")
+    recent = w.orderBy(F.col("trade_date").desc())
+    tail = (
+        features(spark, data_dir)
+        .select(
+            "instrument_id", "trade_date", "close", *fc.FEEDBACK,
+            F.row_number().over(recent).alias("_r"),
+            F.regr_intercept(F.col("close"), F.col("sma_5")).over(w).alias("a"),
+            F.regr_slope(F.col("close"), F.col("sma_5")).over(w).alias("b"),
+        )
         .where(F.col("_r") <= history)
-        .select("instrument_id", F.lit("actual").alias("kind"), F.col("trade_date").alias("day"), F.col("close").alias("value"), F.lit(0).alias("_o"))
     )
-    ahead = _forecast(feats).select(
+    tail = write_table(tail, f"{output_dir(spark, 'forecast_timeline')}/tail")
+    actual = tail.select(
+        "instrument_id", F.lit("actual").alias("kind"), F.col("trade_date").alias("day"), F.col("close").alias("value"), F.lit(0).alias("_o")
+    )
+    start = tail.where(F.col("_r") == 1).select("instrument_id", "a", "b", "trade_date", "close", *fc.FEEDBACK)
+    ahead = _forecast_from(start).select(
         "instrument_id", F.lit("forecast").alias("kind"), F.col("forecast_date").alias("day"), F.col("prediction").alias("value"), F.lit(1).alias("_o")
     )
     seq = F.row_number().over(Window.partitionBy("instrument_id").orderBy("_o", "day"))
@@ -745,3 +761,17 @@ SELECT instrument_id, fold, model, n, mse, mae, rmse, r2, score, rank,
   avg(rank) OVER (PARTITION BY instrument_id, model) AS mean_rank
 FROM k
 """
+
+FORECAST_TIMELINE_SQL = f"""
+WITH a AS (
+  SELECT instrument_id, 'actual' AS kind, trade_date AS day, close AS value, 0 AS o
+  FROM ({FEATURE_TABLE_SQL})
+  QUALIFY row_number() OVER (PARTITION BY instrument_id ORDER BY trade_date DESC) <= 30),
+b AS (
+  SELECT instrument_id, 'forecast' AS kind, forecast_date AS day, prediction AS value, 1 AS o
+  FROM ({RECURSIVE_FORECAST_SQL})),
+u AS (SELECT * FROM a UNION ALL SELECT * FROM b)
+SELECT instrument_id, CAST(row_number() OVER (PARTITION BY instrument_id ORDER BY o, day) AS INTEGER) AS seq,
+  kind, day, value
+FROM u
+"""

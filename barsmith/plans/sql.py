@@ -43,6 +43,7 @@ ORACLE_SQL: dict[str, str] = {
     "future_business_dates": a.FUTURE_BUSINESS_DATES_SQL,
     "recursive_forecast": a.RECURSIVE_FORECAST_SQL,
     "forecast_change": a.FORECAST_CHANGE_SQL,
+    "forecast_timeline": a.FORECAST_TIMELINE_SQL,
     "trade_signal": a.TRADE_SIGNAL_SQL,
     "risk_assessment": a.RISK_ASSESSMENT_SQL,
     "rsi_zone": a.RSI_ZONE_SQL,
