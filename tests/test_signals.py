@@ -176,3 +176,28 @@ def test_signal_history_matches_brute_force(spark):
     rates = {(r["instrument_id"], r["signal"]): r for r in sg.signal_hit_rates(sg.signal_history(df)).collect()}
     assert sum(r["signals"] for r in rates.values()) == sum(1 for r in got.values() if r["signal"] is not None)
     assert all(r["scored"] == 0 for k, r in rates.items() if k[0] == 2)
+
+
+def test_walk_forward_folds_cover_the_second_half(spark):
+    # Made-up feature rows: two series of 11 and 3 rows with the stand-in inputs.
+    rows = []
+    for inst, n in ((1, 11), (2, 3)):
+        for i in range(n):
+            c = 100.0 + i
+            rows.append((inst, dt.date(2024, 1, 1) + dt.timedelta(days=i), c, c - 1, c - 0.5, c - 2, c - 0.25, 0.25))
+    df = spark.createDataFrame(
+        rows, "instrument_id long, trade_date date, close double, close_lag_1 double, sma_5 double, sma_20 double, "
+              "open double, price_change double"
+    )
+    got = {(r["instrument_id"], r["fold"], r["model"]): r for r in ev.walk_forward_evaluation(df).collect()}
+    for inst, n in ((1, 11), (2, 3)):
+        start = n // 2
+        want = {}
+        for rn in range(start, n):
+            k = (rn - start) * 4 // (n - start) + 1
+            want[k] = want.get(k, 0) + 1
+        for model in ("lag1", "sma5", "sma20", "leak"):
+            assert {f: got[(inst, f, model)]["n"] for f in want} == want
+            assert all(got[(inst, f, model)]["n"] for f in want)
+        assert got[(inst, min(want), "leak")]["mse"] == 0.0
+    assert got[(1, 1, "leak")]["rank"] == 1
