@@ -5,9 +5,12 @@ open plus price_change, both of which are features, so a linear model
 recovers it exactly.  ``horizon=h`` labels each row with the close h rows
 later instead and drops rows without one.
 
-Scaling statistics are computed from training rows only, in one aggregation
-with two aggregates per feature position (no explode), and come back to the
-driver as 46 numbers; applying them is a ``zip_with`` over the feature array.
+Scaling statistics for the models are computed from training rows only, in
+one MLlib ``Summarizer`` aggregate over the feature vector, and come back to
+the driver as two numbers per feature; applying them is a ``zip_with`` over
+the feature array.  The statistics tables (``standard_statistics``,
+``minmax_statistics``) are one aggregation with two aggregates per feature
+position, returned as rows without an explode.
 """
 
 from __future__ import annotations
