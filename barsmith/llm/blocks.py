@@ -17,23 +17,36 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 
 
-def block_cells(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Rows (``bucket, id, ...``) with a ``cell`` and ``side`` for each block pair.
+def block_cells(rows: DataFrame) -> DataFrame:
+    """Rows (``bucket, id, settled, ...``) with a ``cell`` and ``side`` for each block pair.
 
-    ``sizes`` has ``bucket, n``: the rows of each bucket to compare.  ``side`` is 0
-    for the cell's first block, 1 for its second and 2 where both are the same.
+    ``settled`` rows need no comparison with each other, only with the rest of their
+    bucket, so a bucket with few other rows costs little at any size.  ``side`` is 0 for
+    the cell's first block, 1 for its second and 2 where both are the same.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = (
-        rows.join(sizes.select("bucket", blocks.alias("_blocks")), "bucket")
-        .withColumn("_own", F.pmod(F.xxhash64("id", F.lit("block")), F.col("_blocks")).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    settled = F.col("settled").cast("int")
+    sizes = rows.groupBy("bucket").agg(F.sum(1 - settled).alias("_open"), F.sum(settled).alias("_settled"))
+    sizes = sizes.where("_open > 0 and _open + _settled > 1").select(
+        "bucket", *[F.ceil(F.col(x) / BLOCK_ROWS).cast("int").alias(x) for x in ("_open", "_settled")]
     )
+    turn = F.xxhash64("id", F.lit("block"))
+    place = F.when(F.col("settled"), F.col("_open") + F.pmod(turn, F.greatest("_settled", F.lit(1)))).otherwise(F.pmod(turn, "_open"))
+    partners = F.when(F.col("settled"), F.col("_open")).otherwise(F.col("_open") + F.col("_settled"))
+    dealt = rows.join(sizes, "bucket").withColumn("_own", place.cast("int")).withColumn("_other", F.explode(F.sequence(F.lit(0), partners - 1)))
     own, other = F.col("_own"), F.col("_other")
     side = F.when(own == other, 2).when(own < other, 0).otherwise(1)
-    return dealt.withColumn("cell", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))).withColumn(
-        "side", side.cast("int")
-    ).drop("_blocks", "_own", "_other")
+    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return dealt.withColumn("cell", cell).withColumn("side", side.cast("int")).drop("_open", "_settled", "_own", "_other")
+
+
+def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows, the first row that links between ``left`` and ``right`` lead to."""
+    root, before = np.arange(size), None
+    while before is None or (before != root).any():
+        before = root.copy()
+        np.minimum.at(root, left, root[right])
+        np.minimum.at(root, right, root[left])
+    return root
 
 
 def by_cell(cells: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.blocks import block_cells, by_cell, whole_cells
+from barsmith.llm.blocks import block_cells, by_cell, roots, whole_cells
 from barsmith.llm.components import connected_components
 from barsmith.llm.tables import saved
 from barsmith.llm.words import mixed, text_slices, word_hashes, words_of
@@ -20,7 +20,6 @@ BANDS, BAND_SIZE = 20, 6
 SLOTS = 240
 # How far below the threshold a signature's estimate may lie: over three standard deviations.
 SLACK = 0.08
-STAR_PASSES = 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,41 +100,19 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                     pa.array(content[0].view(np.int64), mask=empty),
                     pa.array(content[1].view(np.int64), mask=empty),
                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, bands.reshape(-1).view(np.int64)),
-                    pa.array([x.tobytes() for x in signature.astype(np.uint16)], pa.binary()),
+                    pa.array([x.tobytes() for x in signature.astype(np.uint8)], pa.binary()),
                 ],
                 ["id", "content_a", "content_b", "bands", "signature"],
             )
 
 
 def similarity(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
-    """Jaccard similarity of the shingles of each pair of texts.
-
-    The larger of two readings: over distinct shingles, and over shingles with
-    their counts, which tells long runs of repeated lines apart from small edits.
-    """
-    (row_a, value_a, times_a), (row_b, value_b, times_b) = shingles(left, size), shingles(right, size)
-    _, a, b = np.intersect1d(_keys(row_a, value_a), _keys(row_b, value_b), assume_unique=True, return_indices=True)
-    n, best = len(left), np.zeros(len(left))
-    for all_a, all_b in ((np.ones(len(row_a)), np.ones(len(row_b))), (times_a, times_b)):
-        both = np.bincount(row_a[a], np.minimum(all_a[a], all_b[b]), n)
-        either = np.bincount(row_a, all_a, n) + np.bincount(row_b, all_b, n) - both
-        best = np.maximum(best, both / np.maximum(either, 1))
-    return best
-
-
-def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of a cell in different groups whose signatures agree in ``least`` of the slots."""
-    for batch, cells in whole_cells(batches):
-        signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SLOTS)
-        own = np.unique(np.asarray(batch.column("own")), return_inverse=True)[1]
-        found = [np.empty((2, 0), np.int64)]
-        for left, right in cells:
-            for a in np.array_split(left, 1 + len(left) * len(right) // 50_000):
-                i, j = np.nonzero(own[a][:, None] != own[right][None, :])
-                close = (signature[a[i]] == signature[right[j]]).sum(axis=1) >= least * SLOTS
-                found.append(np.stack((a[i[close]], right[j[close]])))
-        a, b = np.concatenate(found, axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(a)), batch.column("id").take(pa.array(b))], ["a", "b"])
+    """Jaccard similarity of the distinct shingles of each pair of texts."""
+    (row_a, value_a, _), (row_b, value_b, _) = shingles(left, size), shingles(right, size)
+    _, a, _ = np.intersect1d(_keys(row_a, value_a), _keys(row_b, value_b), assume_unique=True, return_indices=True)
+    both = np.bincount(row_a[a], minlength=len(left))
+    either = np.bincount(row_a, minlength=len(left)) + np.bincount(row_b, minlength=len(left)) - both
+    return both / np.maximum(either, 1)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -145,6 +122,72 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, threshold: float) ->
             yield part.select(["a", "b"]).filter(pa.array(close))
 
 
+def _signatures(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column(column).to_pylist()), np.uint8).reshape(-1, SLOTS)
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Pairs whose signatures agree in a share of ``least`` slots."""
+    for batch in batches:
+        agree = (_signatures(batch, "signature_a") == _signatures(batch, "signature_b")).mean(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(agree >= least))
+
+
+def _groups(batch: pa.RecordBatch) -> np.ndarray:
+    return np.unique(np.asarray(batch.column("own")), return_inverse=True)[1]
+
+
+def _likely_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Rows of a cell with a likely partner in another group."""
+    for batch, cells in whole_cells(batches):
+        signature, own, likely = _signatures(batch, "signature"), _groups(batch), np.zeros(batch.num_rows, bool)
+        for left, right in cells:
+            for a in np.array_split(left, 1 + len(left) * len(right) // 50_000):
+                i, j = np.nonzero(own[a][:, None] != own[right][None, :])
+                close = (signature[a[i]] == signature[right[j]]).mean(axis=1) >= least
+                likely[a[i[close]]] = likely[right[j[close]]] = True
+        yield batch.select(["id"]).filter(pa.array(likely))
+
+
+def _linked_rows(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links that join the groups of a cell, as few as it takes.
+
+    Shared shingles of all pairs are counted at once, as a product of matrices that
+    say which text has which shingle.
+    """
+    for batch, cells in whole_cells(batches):
+        row, value, _ = shingles(batch.column("text"), size)
+        own, count = _groups(batch), np.bincount(row, minlength=batch.num_rows)
+        begin = np.cumsum(count) - count
+        found = [np.empty((2, 0), np.int64)]
+
+        def owned(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            place = np.arange(count[rows].sum()) - np.repeat(np.cumsum(count[rows]) - count[rows], count[rows])
+            return np.repeat(np.arange(len(rows)), count[rows]), value[np.repeat(begin[rows], count[rows]) + place]
+
+        for left, right in cells:
+            (row_a, value_a), (row_b, value_b) = owned(left), owned(right)
+            shared = np.intersect1d(value_a, value_b)
+            both = np.zeros((len(left), len(right)), np.float32)
+            for at in range(0, len(shared), 4096):
+                sides = []
+                for rows, values, n in ((row_a, value_a, len(left)), (row_b, value_b, len(right))):
+                    part = shared[at : at + 4096]
+                    column = np.minimum(np.searchsorted(part, values), len(part) - 1)
+                    inside = part[column] == values
+                    side = np.zeros((n, 4096), np.float32)
+                    side[rows[inside], column[inside]] = 1
+                    sides.append(side)
+                both += sides[0] @ sides[1].T
+            either = count[left][:, None] + count[right][None, :] - both
+            i, j = np.nonzero((both >= threshold * either - 1e-3) & (own[left][:, None] != own[right][None, :]))
+            found.append(np.stack((left[i], right[j])))
+        root = roots(batch.num_rows, *np.concatenate(found, axis=1))
+        moved = np.flatnonzero(root != np.arange(batch.num_rows))
+        ids = batch.column("id")
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(moved)), ids.take(pa.array(root[moved]))], ["a", "b"])
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -161,57 +204,58 @@ def near_duplicates(
 
     * Texts with equal shingles collapse to one before anything is compared.
     * The rest meet in the buckets of their signature bands.  First every text is
-      compared with one text only, the leader of the largest group in most of its
-      buckets, so a large group costs one comparison a text.
-    * Buckets that still hold several groups then compare the signatures of all
-      their texts between groups, and the likely pairs' texts, so no link is lost.
+      compared with one text only, the leader of most of its buckets, so a large group
+      costs one comparison a text.
+    * Buckets that still hold several groups then compare the texts outside their
+      largest group with all others, in blocks, so no link between groups is lost.
+      Signatures tell first which texts can have a partner at all.
     * A null, empty or blank text is a group of its own.  Rows that repeat an id
       count once.  Rows without an id are left out.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = saved(
-        docs.mapInArrow(partial(_sketches, size=shingle_words), f"id {kind}, content_a long, content_b long, bands array<long>, signature binary")
-        .groupBy("id").agg(F.min(F.struct("content_a", "content_b", "bands", "signature")).alias("s")).select("id", "s.*"),
-        "sketches",
-    )
+    columns = f"id {kind}, content_a long, content_b long, bands array<long>, signature binary"
+    sketches = saved(docs.mapInArrow(partial(_sketches, size=shingle_words), columns), "sketches")
     texts = sketches.where("content_a is not null").groupBy("content_a", "content_b").agg(
         F.min(F.struct("id", "bands", "signature")).alias("first")
     )
-    entries = texts.select("first.id", F.explode("first.bands").alias("bucket"))
-    entries = saved(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket").select("bucket", "id"), "entries")
-    found = docs.join(entries.select("id").distinct(), "id").groupBy("id").agg(F.min("text").alias("text"))
-    found = saved(found, "texts")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        left, right = found.toDF("a", "text_a"), found.toDF("b", "text_b")
-        compare = partial(_similar, size=shingle_words, threshold=threshold)
-        return saved(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}"), "similar")
-
-    def open_entries(groups: DataFrame) -> DataFrame:
-        """Entries of the buckets that still hold several groups, and each bucket's largest group."""
-        member = entries.join(groups.toDF("id", "own"), "id", "left").select("bucket", "id", F.coalesce("own", "id").alias("own"))
-        main = member.groupBy("bucket", "own").agg(F.count("*").alias("n"), F.min("id").alias("leader")).groupBy("bucket").agg(
-            F.max_by(F.struct("own", "leader"), F.struct("n", "own")).alias("main"), F.count("*").alias("groups"), F.sum("n").alias("n")
-        )
-        return saved(member.join(main.where("groups > 1"), "bucket").select("bucket", "id", "own", "n", "main.leader", F.col("main.own").alias("main")), "open")
-
-    groups = entries.select("id", "id").limit(0)
-    for _ in range(STAR_PASSES):
-        member = open_entries(groups)
-        votes = member.where("own <> main").groupBy("id", "leader").count()
-        links = linked(votes.groupBy(F.col("id").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a")))
-        groups = saved(connected_components(groups.toDF("a", "b").union(links.select("a", "b"))), "groups")
-    member = open_entries(groups)
-    cells = block_cells(member.select("bucket", "id", "own"), member.select("bucket", "n").distinct())
-    cells = by_cell(cells.join(texts.select("first.id", "first.signature"), "id").select("cell", "side", "id", "own", "signature"))
-    rest = cells.mapInArrow(partial(_likely, least=threshold - SLACK), f"a {kind}, b {kind}")
-    rest = saved(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    groups = connected_components(groups.toDF("a", "b").union(linked(rest).select("a", "b")))
-    copies = sketches.join(texts.select("content_a", "content_b", F.col("first.id").alias("node")), ["content_a", "content_b"], "left")
-    return copies.join(groups, "node", "left").select(
-        F.col("id").alias(id_column), F.coalesce("component", "node", "id").alias("group_id")
+    texts = saved(texts.select("content_a", "content_b", "first.*"), "distinct")
+    signatures = texts.select("id", "signature")
+    entries = texts.select("id", F.explode("bands").alias("bucket"))
+    leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    entries = saved(entries.join(leaders, "bucket").select("bucket", "id", "leader"), "entries")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return docs.join(saved(ids.toDF("id").distinct(), "ids"), "id").groupBy("id").agg(F.min("text").alias("text"))
+
+    votes = entries.where("id <> leader").groupBy("id", "leader").count()
+    pairs = votes.groupBy(F.col("id").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
+    pairs = pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b")
+    pairs = saved(pairs.mapInArrow(partial(_likely_pairs, least=threshold - SLACK), f"a {kind}, b {kind}"), "pairs")
+    found = saved(texts_of(pairs.select("a").union(pairs.select("b"))), "texts")
+    pairs = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+    links = pairs.mapInArrow(partial(_similar, size=shingle_words, threshold=threshold), f"a {kind}, b {kind}")
+    # All links go from a text to one leader, mostly in stars; chains settle at the end.
+    links = saved(links, "links")
+    own = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("own"))
+
+    member = entries.join(own, "id", "left").select("bucket", "id", F.coalesce("own", "id").alias("own"))
+    main = member.groupBy("bucket", "own").count().groupBy("bucket").agg(
+        F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("groups")
+    )
+    member = member.join(main.where("groups > 1"), "bucket").select("bucket", "id", "own", (F.col("own") == F.col("main")).alias("settled"))
+    member = saved(member, "open")
+    cells = by_cell(block_cells(member).join(signatures, "id").select("cell", "side", "id", "own", "signature"))
+    likely = saved(cells.mapInArrow(partial(_likely_rows, least=threshold - SLACK), f"id {kind}").distinct(), "likely")
+    member = member.join(likely, "id")
+    cells = by_cell(block_cells(member).join(saved(texts_of(likely), "texts"), "id").select("cell", "side", "id", "own", "text"))
+    rest = cells.mapInArrow(partial(_linked_rows, size=shingle_words, threshold=threshold), f"a {kind}, b {kind}")
+    groups = connected_components(links.select("a", "b").union(rest))
+    copies = sketches.select("id", "content_a", "content_b").join(
+        texts.select("content_a", "content_b", F.col("id").alias("node")), ["content_a", "content_b"], "left"
     )
+    found = copies.join(groups, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node", "id")).alias("group_id"))
+    return found.withColumnRenamed("id", id_column)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

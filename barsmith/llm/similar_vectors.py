@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.blocks import block_cells, by_cell, whole_cells
+from barsmith.llm.blocks import block_cells, by_cell, roots, whole_cells
 from barsmith.llm.components import connected_components
 from barsmith.llm.tables import saved
 from barsmith.llm.vectors import matrix_of, sampled, unpacked, usual_length
@@ -71,13 +71,13 @@ def _coded(
 
 
 def _links(batches: Iterator[pa.RecordBatch], length: int, tables: int, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each vector of a cell: links not seen in an earlier table, and the smallest id they lead to."""
+    """For each vector of a cell: links not seen in an earlier table, and another vector that links lead to."""
     for batch, cells in whole_cells(batches):
         matrix = unpacked(batch.column("vector"), length)
         matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
         keys, bucket = batch.column("keys").flatten().to_numpy().reshape(-1, tables), batch.column("bucket").to_numpy()
         ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
-        links, lowest = np.zeros(len(ids)), ids.copy()
+        links, linked = np.zeros(len(ids)), [np.empty((2, 0), np.int64)]
         for left, right in cells:
             i, j = np.nonzero(matrix[left] @ matrix[right].T >= min_cosine)
             i, j = left[i], right[j]
@@ -90,14 +90,11 @@ def _links(batches: Iterator[pa.RecordBatch], length: int, tables: int, min_cosi
             for t in range(table):
                 new &= keys[i, t] != keys[j, t]
             links += np.bincount(i[new], copies[j[new]], len(ids)) + np.bincount(j[new], copies[i[new]], len(ids))
-            before = None
-            while before is None or (before != lowest).any():
-                before = lowest.copy()
-                np.minimum.at(lowest, i, lowest[j])
-                np.minimum.at(lowest, j, lowest[i])
-        found = (links > 0) | (lowest != ids)
+            linked.append((i, j))
+        root = roots(len(ids), *np.concatenate(linked, axis=1))
+        found = (links > 0) | (root != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[found]), pa.array(links[found].astype(np.int64)), pa.array(lowest[found])], ["id", "links", "lowest"]
+            [pa.array(ids[found]), pa.array(links[found].astype(np.int64)), pa.array(ids[root[found]])], ["id", "links", "other"]
         )
 
 
@@ -143,13 +140,12 @@ def similar_vectors(
     distinct = saved(texts.select("content", "copies", "v.*"), "vectors")
 
     entries = distinct.select("id", F.explode("keys").alias("bucket"))
-    sizes = saved(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    cells = block_cells(entries, sizes).join(distinct.select("id", "copies", "vector", "keys"), "id")
+    cells = block_cells(entries.withColumn("settled", F.lit(False))).join(distinct.select("id", "copies", "vector", "keys"), "id")
     compare = partial(_links, length=length, tables=tables, min_cosine=min_cosine)
     columns = ("cell", "side", "bucket", "id", "copies", "vector", "keys")
-    links = saved(by_cell(cells.select(*columns)).mapInArrow(compare, "id long, links long, lowest long"), "links")
+    links = saved(by_cell(cells.select(*columns)).mapInArrow(compare, "id long, links long, other long"), "links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_components(links.select(F.col("id").alias("a"), F.col("lowest").alias("b")))
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
     found = distinct.select("content", "copies", F.col("id").alias("node")).join(counts, F.col("node") == F.col("id"), "left").drop("id")
     found = found.join(groups, "node", "left")
     return coded.select("id", "content").join(found, "content", "left").select(
