@@ -52,6 +52,8 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: np.
 
     ``rows`` and ``columns`` say which texts have which of the ``features``.  All
     thresholds share the weights, so each step up in severity points the same way.
+    Weights are never negative: no word makes up for an insult, and a text without any
+    feature is the mildest.
     """
     n, top = len(grades), int(grades.max(initial=1))
     weights, thresholds = np.zeros(len(features)), np.arange(1.0, top + 1)
@@ -67,7 +69,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: np.
         np.add.at(turn, grades + 1, high * (1 - high) / chance / n)
         seen += slope**2
         moved += turn[1:-1] ** 2
-        weights += 0.3 * slope / np.sqrt(seen)
+        weights = np.maximum(weights + 0.3 * slope / np.sqrt(seen), 0)
         thresholds = np.maximum.accumulate(thresholds + 0.3 * turn[1:-1] / np.sqrt(moved))
     return SeverityModel(features, weights, thresholds)
 
@@ -85,7 +87,8 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 12_000, feat
     """A model from ``doc_id, grade`` labels (0, 1, ...) and the ``doc_id, text`` they belong to.
 
     It is fitted on about ``sample_rows`` labelled documents, the same in every run,
-    with the ``features`` whose presence tells most about a grade above 0.  Labels
+    with the ``features`` whose presence speaks most for a grade above 0, so a text
+    without any is clean.  Labels
     with a null count for nothing, and so do those without a document.
     """
     labels = labels.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().dropDuplicates(["doc_id"])
@@ -98,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 12_000, feat
     counts = counts.groupBy("feature").agg(F.count("*").alias("n"), F.sum("graded").alias("graded"))
     mean = total.graded / max(total.n, 1)
     gap = F.col("graded") - F.col("n") * mean
-    chosen = counts.orderBy(F.desc(gap * gap / F.col("n")), "feature").limit(features).select("feature")
+    chosen = counts.where(gap > 1e-9).orderBy(F.desc(gap * gap / F.col("n")), "feature").limit(features).select("feature")
     chosen = np.sort(chosen.toArrow()["feature"].to_numpy())
     kept = F.array_intersect("features", F.lit(chosen.tolist()).cast("array<int>")) if len(chosen) else F.col("features")
     sample = rows.select("grade", kept.alias("features")).toArrow()
