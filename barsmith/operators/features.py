@@ -9,8 +9,7 @@ Scaling statistics for the models are computed from training rows only, in
 one MLlib ``Summarizer`` aggregate over the feature vector, and come back to
 the driver as two numbers per feature; applying them is a ``zip_with`` over
 the feature array.  The statistics tables (``standard_statistics``,
-``minmax_statistics``) are one aggregation with two aggregates per feature
-position, returned as rows without an explode.
+``minmax_statistics``) return the same numbers as rows.
 """
 
 from __future__ import annotations
@@ -104,39 +103,17 @@ def affine(features: Column, shift: Sequence[float], scale: Sequence[float]) ->
     return F.zip_with(features, params, lambda x, p: (x - p["a"]) / p["b"])
 
 
-def _statistics_frame(matrix: DataFrame, aggs, names) -> DataFrame:
-    """One row per feature position, built from the single aggregate row."""
-    train = matrix.where(~F.col("is_test"))
-    cols = [
-        F.struct(
-            F.lit(k).alias("position"),
-            F.lit(name).alias("feature"),
-            *[a(F.col("features")[k]).alias(n) for a, n in zip(aggs, names)],
-        )
-        for k, name in enumerate(FEATURE_NAMES)
-    ]
-    return train.agg(F.array(*cols).alias("_s")).select(F.inline("_s"))
+def _rows(matrix: DataFrame, columns: str, *values: list[float]) -> DataFrame:
+    rows = [(i, name, *map(float, own)) for i, (name, *own) in enumerate(zip(FEATURE_NAMES, *values))]
+    return matrix.sparkSession.createDataFrame(rows, f"position int, feature string, {columns}")
 
 
 def standard_statistics(matrix: DataFrame) -> DataFrame:
     """``position, feature, mean, scale`` from training rows only."""
-    s = _statistics_frame(matrix, (F.avg, F.stddev_pop), ("mean", "_sd"))
-    return s.select(
-        F.col("position").cast("int"),
-        "feature",
-        "mean",
-        F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("scale"),
-    )
+    return _rows(matrix, "mean double, scale double", *standard_fit(matrix))
 
 
 def minmax_statistics(matrix: DataFrame) -> DataFrame:
     """``position, feature, min, max, range`` from training rows only."""
-    s = _statistics_frame(matrix, (F.min, F.max), ("min", "max"))
-    rng = F.col("max") - F.col("min")
-    return s.select(
-        F.col("position").cast("int"),
-        "feature",
-        "min",
-        "max",
-        F.when(rng == 0, F.lit(1.0)).otherwise(rng).alias("range"),
-    )
+    low, span, high = *minmax_fit(matrix), _summary(matrix, ("max",))
+    return _rows(matrix, "min double, max double, range double", low, low if high is None else high["max"], span)

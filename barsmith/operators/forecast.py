@@ -60,28 +60,15 @@ def next_sessions(
 ) -> DataFrame:
     """The next ``days`` sessions of each instrument's exchange after its last date.
 
-    Sessions are numbered per exchange by a running count over the calendar
-    (which is small and does not grow with the bars).  An instrument's
-    anchor is the count on its last date, and the step-th next session is
-    the one numbered anchor + step, so both lookups are equi-joins.
+    Each exchange's sessions are one sorted array (the calendar is small and does
+    not grow with the bars), so the last date itself need not be in the calendar.
     """
     if days < 1:
         raise ValueError("days must be >= 1")
-    cal = calendar.dropDuplicates(["exchange", "cal_date"])
-    numbered = cal.withColumn(
-        "_k",
-        F.sum(F.col("is_session").cast("int")).over(
-            Window.partitionBy("exchange").orderBy("cal_date").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    anchors = last.join(
-        numbered.select("exchange", F.col("cal_date").alias(date_col), "_k"), ["exchange", date_col]
-    )
-    wanted = anchors.select(*keys, "exchange", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("step"), "_k").withColumn(
-        "_target", F.col("_k") + F.col("step")
-    )
-    sessions = numbered.where("is_session").select("exchange", F.col("_k").alias("_target"), F.col("cal_date").alias("session_date"))
-    return wanted.join(sessions, ["exchange", "_target"]).select(*keys, F.col("step").cast("int"), "session_date")
+    sessions = calendar.where("is_session").groupBy("exchange").agg(F.array_sort(F.collect_set("cal_date")).alias("_dates"))
+    following = F.slice(F.filter("_dates", lambda d: d > F.col(date_col)), 1, days)
+    found = last.join(sessions, "exchange").select(*keys, F.posexplode(following).alias("step", "session_date"))
+    return found.withColumn("step", F.col("step") + 1)
 
 
 def linear_stand_in(features: DataFrame, keys: Sequence[str] = KEYS, y: str = "close", x: str = "sma_5") -> DataFrame:

@@ -206,14 +206,14 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = OR
 
 
 def feature_rows(with_ind: DataFrame, bar_columns: Sequence[str]) -> DataFrame:
-    """Keep only rows where every indicator is defined and finite.
+    """Keep only rows where every column is defined and finite.
 
     Drops each series' first 19 rows (the longest warm-up) and any row with
     an undefined value such as a flat RSI window.
     """
     doubles = {c for c, t in with_ind.dtypes if t == "double"}
     out = [finite(c).alias(c) if c in doubles else F.col(c) for c in (*bar_columns, *INDICATOR_COLUMNS)]
-    return with_ind.select(*out).dropna(how="any", subset=list(INDICATOR_COLUMNS))
+    return with_ind.select(*out).dropna(how="any")
 
 
 def feature_table(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
@@ -228,13 +228,15 @@ def feature_table(bars: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDE
 def daily_returns(features: DataFrame, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
     """Percent change of close from the previous retained row.
 
-    The first row of each series has no previous row and is dropped.
+    The first row of each series has no previous row and is dropped.  The change
+    from a close of zero is undefined, and NULL.
     """
-    prev = F.lag("close").over(series_window(keys, order))
+    w = series_window(keys, order)
+    prev = F.lag("close").over(w)
     return (
-        features.select(*keys, order, F.lit(100.0) * (safe_div(F.col("close"), prev) - F.lit(1.0)))
-        .toDF(*keys, order, "ret_pct")
-        .where(F.col("ret_pct").isNotNull())
+        features.select(*keys, order, F.lit(100.0) * (safe_div(F.col("close"), prev) - F.lit(1.0)), F.lag(order).over(w))
+        .toDF(*keys, order, "ret_pct", "_previous")
+        .where(F.col("_previous").isNotNull()).drop("_previous")
     )
 
 

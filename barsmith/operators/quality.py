@@ -39,10 +39,12 @@ def merge_sources(
     frames: Sequence[tuple[str, DataFrame]],
     keys: Sequence[str] = ("symbol",),
     order: str = "trade_date",
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Union bar tables by column name; per (keys, order) the first listed source wins.
 
-    ``frames`` are (source name, DataFrame) pairs in priority order.  The
+    ``frames`` are (source name, DataFrame) pairs in priority order; ``ties`` are
+    columns that order equal rows of one source.  The
     result has a ``source`` column and ``rn``, the 0-based position of each
     row in its series.
     """
@@ -51,7 +53,7 @@ def merge_sources(
         tagged = df.withColumn("source", F.lit(name)).withColumn("_rank", F.lit(rank))
         ranked = tagged if ranked is None else ranked.unionByName(tagged, allowMissingColumns=True)
     ranked = ranked.repartition(*keys)
-    pick = Window.partitionBy(*keys, order).orderBy("_rank")
+    pick = Window.partitionBy(*keys, order).orderBy("_rank", *ties)
     series = Window.partitionBy(*keys).orderBy(order)
     return (
         ranked.withColumn("_k", F.row_number().over(pick))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import indicators as ind
 from barsmith.operators.features import feature_matrix, minmax_statistics, standard_statistics, time_split
-from barsmith.plans.common import FEATURE_BAR_COLUMNS, bar_store, features, output_dir, write_table
+from barsmith.plans.common import FEATURE_BAR_COLUMNS, bar_store, features, output_dir, shared_features, write_table
 from barsmith.plans.feed import CLEAN_BAR_STORE_SQL
 
 KEY = ("instrument_id", "trade_date")
@@ -96,11 +96,11 @@ def time_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standard_statistics(feature_matrix(time_split(features(spark, data_dir)), keep=["is_test"]))
+    return standard_statistics(feature_matrix(time_split(shared_features(spark, data_dir)), keep=["is_test"]))
 
 
 def minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minmax_statistics(feature_matrix(time_split(features(spark, data_dir)), keep=["is_test"]))
+    return minmax_statistics(feature_matrix(time_split(shared_features(spark, data_dir)), keep=["is_test"]))
 
 
 

@@ -43,8 +43,8 @@ def combined_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor store and the file bars by (symbol, date), the feed winning."""
     norm = F.upper(F.trim(F.col("symbol")))
     feed = bar_store(spark, data_dir).select(*FEATURE_BAR_COLUMNS).drop("instrument_id").withColumn("symbol", norm)
-    files = clean_table(_classified(spark, data_dir)).drop("file_id", "rn").withColumn("symbol", norm)
-    merged = merge_sources([("feed", feed), ("file", files)])
+    files = clean_table(_classified(spark, data_dir)).drop("rn").withColumn("symbol", norm)
+    merged = merge_sources([("feed", feed), ("file", files)], ties=("file_id",))
     return merged.select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume", "turnover", "source", "rn"
     )

@@ -84,6 +84,12 @@ def parse_number(text: Column) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def parse_count(text: Column) -> Column:
+    """A whole number; NULL for a fraction or a number beyond 64 bits."""
+    number = F.regexp_replace(_strip(F.regexp_replace(text, ",", "")), r"\.0*$", "")
+    return F.when(number.rlike(r"^[+-]?[0-9]+$"), number.try_cast("bigint"))
+
+
 def classify_lines(lines: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every non-empty line with its parsed values and its fate.
 
@@ -106,7 +112,7 @@ def classify_lines(lines: DataFrame, stage: Callable[[DataFrame], DataFrame] | N
         text.alias("_text"),
     ).where((F.col("line_no") == 1) | (_strip(F.col("_text")) != ""))
     file_keys = ["symbol", "file_id"]
-    header = F.transform(F.split(F.col("_text"), ","), lambda c: _strip(c))
+    header = F.transform(F.split(_strip(F.col("_text")), _FIELD_SPLIT), lambda c: _strip(_unquote(c)))
     headers = (
         base.where(F.col("line_no") == 1)
         .groupBy(*file_keys)
@@ -133,7 +139,7 @@ def classify_lines(lines: DataFrame, stage: Callable[[DataFrame], DataFrame] | N
         date_text.alias("_date_text"),
         parse_date(date_text).alias("trade_date"),
         *[parse_number(cell(h)).alias(c) for h, c in HEADER_NAMES.items() if c not in ("trade_date", "volume", "turnover")],
-        parse_number(cell("Shares Traded")).cast("bigint").alias("volume"),
+        parse_count(cell("Shares Traded")).alias("volume"),
         parse_number(cell("Turnover (₹ Cr)")).alias("turnover"),
     )
     malformed = (

@@ -45,6 +45,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file systems know ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 _SHIPPED: set[str] = set()
 
 

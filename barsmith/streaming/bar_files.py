@@ -1,8 +1,8 @@
 """Incremental loading of bar files as their lines arrive.
 
-Each micro-batch carries the lines of newly arrived files.  Files already in
-the registry are skipped, so a file replayed after a restart is never loaded
-twice.  The new lines are logged under the batch id, and the symbols they
+Each micro-batch carries newly arrived lines.  Lines that an earlier batch
+logged are skipped, so nothing is loaded twice after a restart, while late
+lines of a known file still count.  The new lines are logged under the batch id, and the symbols they
 touch are re-resolved from all their logged lines with the rules of the
 batch loader, so an earlier file id still wins a duplicate date even when it
 arrives later.  Outputs of a batch are written under its batch id with
@@ -17,29 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine
+from barsmith.sources.tables import path_exists
+
 
 def _symbol():
     """The symbol of a line: its file name up to the last underscore."""
     return F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1)
 
 
-def _has(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def load_stream(lines: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch
-        if _has(spark, f"{out}/registry"):
-            loaded = spark.read.parquet(f"{out}/registry").where(F.col("batch_id") < batch_id).select("file_id")
-            fresh = batch.join(loaded, "file_id", "left_anti")
+        if path_exists(spark, f"{out}/lines"):
+            loaded = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") < batch_id).select("line_id")
+            fresh = batch.join(loaded, "line_id", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
         new_lines = spark.read.parquet(f"{out}/lines/batch_id={batch_id}")
-        new_lines.select("file_id").distinct().write.mode("overwrite").parquet(f"{out}/registry/batch_id={batch_id}")
         symbols = new_lines.select(_symbol().alias("symbol")).distinct()
         symbols.write.mode("overwrite").parquet(f"{out}/touched/batch_id={batch_id}")
         touched = spark.read.parquet(f"{out}/touched/batch_id={batch_id}")
