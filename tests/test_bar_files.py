@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine
+from barsmith.streaming.bar_files import current_bars, current_quarantine, load_stream
 
 HEADER = "﻿Date ,Open ,High ,Low ,Close ,Shares Traded ,Turnover (₹ Cr)"
 
@@ -66,3 +67,26 @@ def test_every_data_line_lands_once(spark, sf_dir):
     dropped = quarantine(c).count()
     data = lines.where("line_no > 1 AND trim(regexp_replace(line, '\\r$', '')) <> ''").count()
     assert kept + dropped == data
+
+
+def test_counts_beyond_64_bits_fractions_and_quoted_headers(spark):
+    quoted = ",".join(f'"{name.strip()}"' for name in HEADER.strip("﻿").split(","))
+    lines = _lines(spark, [("ABC_20-21.csv", [
+        quoted,
+        "03-MAR-2020,1,2,1,2,12345678901234567890,5",
+        "04-MAR-2020,1,2,1,2,100.7,5",
+        '05-MAR-2020,1,2,1,2,"1,00,000.0",5',
+    ])])
+    clean = clean_table(classify_lines(lines)).collect()
+    assert [(r["trade_date"], r["volume"]) for r in clean] == [(dt.date(2020, 3, 5), 100000)]
+
+
+def test_late_lines_of_a_known_file_are_loaded(spark, tmp_path):
+    files = [("ABC_20-21.csv", [HEADER, "03-MAR-2020,1,2,1,2,100,5", "04-MAR-2020,3,4,3,4,100,5", "05-MAR-2020,x,4,3,4,100,5"])]
+    lines, folders = _lines(spark, files), [str(tmp_path / x) for x in ("landing", "out", "checkpoint")]
+    for part in ("line_no < 3", "line_no >= 2"):  # the second delivery repeats a line
+        lines.where(part).coalesce(1).write.mode("append").parquet(folders[0])
+        load_stream(spark.readStream.schema(lines.schema).parquet(folders[0]), folders[1], folders[2]).awaitTermination()
+    batch = classify_lines(lines)
+    assert sorted(current_bars(spark, folders[1]).collect()) == sorted(clean_table(batch).select(*current_bars(spark, folders[1]).columns).collect())
+    assert sorted(current_quarantine(spark, folders[1]).collect()) == sorted(quarantine(batch).collect())
