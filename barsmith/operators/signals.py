@@ -326,3 +326,30 @@ def signal_hit_rates(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
             "mean_realized_pct",
         )
     )
+
+
+def signal_positions(features: DataFrame, warm_up: int, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
+    """The position that follows the signal, and its value, for every daily return.
+
+    A buy level sets the position to 1, a sell level to 0, and anything else keeps it;
+    the first ``warm_up`` rows have no signal.  A row's position earns the next row's
+    return.  Values start at 1; ``entered`` marks a day whose position was just opened.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    wanted = F.when(F.row_number().over(w) <= warm_up, F.lit(None)).when(F.col("signal").isin(*BUY_LEVELS), 1).when(
+        F.col("signal").isin(*SELL_LEVELS), 0)
+    rows = signal_history(features, keys, order).select(*keys, order, "close", wanted.alias("_wanted"))
+    rows = rows.withColumn("_held", F.coalesce(F.last("_wanted", ignorenulls=True).over(w), F.lit(0)))
+    rows = rows.select(
+        *keys, order, F.lag("_held").over(w).alias("position"), F.coalesce(F.lag("_held", 2).over(w), F.lit(0)).alias("_before"),
+        F.coalesce(safe_div(F.col("close"), F.lag("close").over(w)) - 1.0, F.lit(0.0)).alias("_return"),
+    ).where(F.col("position").isNotNull())
+    values = rows.withColumns({
+        "value": F.product(1.0 + F.col("position") * F.col("_return")).over(w),
+        "hold_value": F.product(1.0 + F.col("_return")).over(w),
+    })
+    peak = F.greatest(F.lit(1.0), F.max("value").over(w))
+    return values.withColumn("_peak", peak).select(
+        *keys, order, "position", ((F.col("position") == 1) & (F.col("_before") == 0)).alias("entered"), "value", "hold_value",
+        (100.0 * (F.col("_peak") - F.col("value")) / F.col("_peak")).alias("drawdown_pct"),
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.operators.indicators import feature_table
 from barsmith.operators.quality import merge_sources
 from barsmith.plans.common import FEATURE_BAR_COLUMNS, bar_store, output_dir, write_table
-from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine
+from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine, read_folder
 from barsmith.sources.tables import read_table
 
 
@@ -48,3 +49,17 @@ def combined_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume", "turnover", "source", "rn"
     )
+
+
+def csv_folder_features(spark: SparkSession, folder: str) -> DataFrame:
+    """From a folder of daily-bar CSV files to the feature table of every symbol in it.
+
+    Writes the quarantined lines and the feature table.  Bars from files without a
+    turnover column shape the indicators of later rows but have no row of their own.
+    """
+    out = output_dir(spark, "csv_folder")
+    lines = read_folder(spark, folder, stage=lambda df, name: write_table(df, f"{out}/{name}"))
+    lines = write_table(classify_lines(lines, stage=lambda df: write_table(df, f"{out}/parsed")), f"{out}/classified")
+    write_table(quarantine(lines), f"{out}/quarantine")
+    bars = clean_table(lines).drop("file_id", "rn")
+    return write_table(feature_table(bars, keys=("symbol",)), f"{out}/features")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.columns import pct_change, safe_div
 from barsmith.operators import forecast as fc
 from barsmith.operators import models as md
+from barsmith.operators import signals as sg
 from barsmith.operators.evaluation import best_model, leaderboard, regression_metrics
-from barsmith.operators.features import FEATURE_NAMES
+from barsmith.operators.features import FEATURE_NAMES, feature_matrix
+from barsmith.operators.indicators import KEYS, ORDER
+from barsmith.operators.reports import dashboard_series
 from barsmith.plans.common import output_dir, shared_features, write_table
 
 
@@ -62,20 +69,18 @@ def fit_neural_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
-def _train_and_score(spark: SparkSession, frame: DataFrame, out: str) -> tuple[DataFrame, dict]:
-    """Fit the six models, save them, and write their test predictions and metrics."""
-    fitted = md.fit_scored(frame)
-    parts = []
-    for name, (model, _, preds) in fitted.items():
-        if isinstance(model, dict):
-            md.save_params(spark, model, f"{out}/models/{name}")
-        else:
-            model.write().overwrite().save(f"{out}/models/{name}")
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _train_and_score(spark: SparkSession, frame: DataFrame, out: str, names=md.MODEL_NAMES) -> tuple[DataFrame, dict]:
+    """Fit the named models, save them, and write their test predictions and metrics."""
+    fitted, parts = {}, []
+    for name, (regressor, preds) in md.fit_scored(frame, names).items():
+        regressor.save(spark, f"{out}/models")
+        fitted[name] = regressor
         parts.append(write_table(preds.withColumn("model", F.lit(name)), f"{out}/predictions/{name}"))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    long = long.select("instrument_id", "model", "trade_date", "actual", "prediction")
+    long = _union(parts).select("instrument_id", "model", "trade_date", "actual", "prediction")
     write_table(regression_metrics(long), f"{out}/metrics")
     return long, fitted
 
@@ -86,6 +91,26 @@ def train_and_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return long
 
 
+def _selected_forecast(feats: DataFrame, board: DataFrame, fitted: dict, out: str) -> DataFrame:
+    """Five forecast steps per instrument with its chosen model, written as a table.
+
+    Only one row per instrument is scored per step, and each model scores only the
+    instruments that chose it.
+    """
+    choice = best_model(board).select("instrument_id", "chosen", "warning")
+    start = write_table(fc.latest_rows(feats).join(choice, "instrument_id"), f"{out}/start")
+    path = _union([
+        fc.recursive_forecast_scored(start.where(F.col("chosen") == name), scorer, inputs=FEATURE_NAMES).withColumn("model", F.lit(name))
+        for name, scorer in fitted.items()
+    ])
+    dates = fc.future_business_dates(start.select("instrument_id", F.col("trade_date").alias("last_date")))
+    path = path.join(dates, ["instrument_id", "step"]).join(start.select("instrument_id", "warning"), "instrument_id")
+    return write_table(
+        path.select("instrument_id", "model", "warning", F.col("step").cast("int"), "forecast_date", "last_close", "prediction"),
+        f"{out}/forecast",
+    )
+
+
 def forecast_with_selected_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-step recursive forecast per instrument with the model chosen for it.
 
@@ -93,35 +118,98 @@ def forecast_with_selected_model(spark: SparkSession, data_dir: str) -> DataFram
     each instrument's model is the best-ranked one not flagged as overfit
     (rank 1 with ``warning`` set when all are).  The forecast starts from the
     instrument's last feature row and feeds predictions back into sma_5,
-    ema_12 and ema_26 from step 2 on, as the stand-in forecast does.  Only
-    one row per instrument is scored per step, and each model scores only
-    the instruments that chose it.
+    ema_12 and ema_26 from step 2 on, as the stand-in forecast does.
     """
     feats = shared_features(spark, data_dir)
     out = output_dir(spark, "selected_forecast")
     frame = write_table(md.model_frame(feats), f"{out}/frame")
-    long, fitted = _train_and_score(spark, frame, out)
-    choice = best_model(leaderboard(spark.read.parquet(f"{out}/metrics")))
-    start = write_table(
-        fc.latest_rows(feats).join(choice.select("instrument_id", "chosen", "warning"), "instrument_id"),
-        f"{out}/start",
+    _, fitted = _train_and_score(spark, frame, out)
+    return _selected_forecast(feats, leaderboard(spark.read.parquet(f"{out}/metrics")), fitted, out)
+
+
+def advise(feats: DataFrame, out: str, names: Sequence[str] = md.MODEL_NAMES) -> DataFrame:
+    """One advisory record per instrument from the best of the named models.
+
+    Everything on the way is written under ``out``: models, predictions, metrics,
+    leaderboard, forecast, dashboard, and the forest's importances.  An instrument without
+    test rows has no ranking, and so no record.
+    """
+    spark = feats.sparkSession
+    frame = write_table(md.model_frame(feats), f"{out}/frame")
+    _, fitted = _train_and_score(spark, frame, out, names)
+    board = write_table(leaderboard(spark.read.parquet(f"{out}/metrics")), f"{out}/leaderboard")
+    forecast = _selected_forecast(feats, board, fitted, out)
+    write_table(dashboard_series(feats), f"{out}/dashboard")
+    if "random_forest" in fitted:
+        rows = md.feature_importance({"random_forest": fitted["random_forest"].model})
+        write_table(spark.createDataFrame(rows, "model string, feature string, importance double"), f"{out}/importances")
+    last = forecast.where(F.col("step") == fc.HORIZON).select("instrument_id", "model", "warning", F.col("prediction").alias("forecast_price"))
+    profile = sg.instrument_profile(feats, carry=("symbol", "macd", "macd_signal"))
+    signal = F.col("signal")
+    report = (
+        profile.join(last, "instrument_id")
+        .join(board.select("instrument_id", "model", "r2"), ["instrument_id", "model"])
+        .withColumn("expected_return_pct", pct_change("forecast_price", "last_close"))
+        .withColumn("signal", sg.trade_signal(F.col("expected_return_pct")))
+        .select(
+            "instrument_id", "symbol", "last_date", "last_close", "model", "r2", "warning", "forecast_price",
+            "expected_return_pct", "signal",
+            sg.plan_rule(1, signal).alias("position_size"),
+            (sg.plan_rule(2, signal) * F.col("forecast_price")).alias("target_price"),
+            (sg.plan_rule(3, signal) * F.col("last_close")).alias("stop_loss"),
+            (sg.plan_rule(4, signal) * F.col("last_close")).alias("reentry_price"),
+            "momentum_5", "momentum_20",
+            sg.risk_level(F.col("recent_std")).alias("risk"),
+            safe_div("recent_std", "overall_std").alias("relative_volatility"),
+            sg.rsi_zone(F.col("last_rsi")).alias("rsi_zone"),
+            sg.macd_bias(F.col("macd"), F.col("macd_signal")).alias("macd_bias"),
+            sg.band_regime(F.col("last_width"), F.col("mean_width")).alias("band_regime"),
+        )
     )
-    paths = [
-        fc.recursive_forecast_scored(start.where(F.col("chosen") == name), scorer, inputs=FEATURE_NAMES)
-        .withColumn("model", F.lit(name))
-        for name, (_, scorer, _) in fitted.items()
-    ]
-    path = paths[0]
-    for p in paths[1:]:
-        path = path.unionByName(p)
-    dates = fc.future_business_dates(start.select("instrument_id", F.col("trade_date").alias("last_date")))
-    return (
-        path.join(dates, ["instrument_id", "step"])
-        .join(start.select("instrument_id", "warning"), "instrument_id")
-        .select("instrument_id", "model", "warning", F.col("step").cast("int"), "forecast_date", "last_close", "prediction")
+    return write_table(report, f"{out}/advice")
+
+
+def market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis: features, six trained models, choice, forecast and advice."""
+    return advise(shared_features(spark, data_dir), output_dir(spark, "market_analysis"))
+
+
+def save_models_before(feats: DataFrame, cutoff: str, folder: str, names: Sequence[str] = md.MODEL_NAMES) -> bool:
+    """Fit the named models on all rows dated before ``cutoff`` and save them in ``folder``.
+
+    Returns whether there were rows to learn from.
+    """
+    spark = feats.sparkSession
+    frame = md.model_frame(feats.where(F.col("trade_date") < F.lit(cutoff).cast("date"))).withColumn("is_test", F.lit(False))
+    frame = write_table(frame, f"{output_dir(spark, 'history')}/frame")
+    if frame.isEmpty():
+        return False
+    for regressor, _ in md.fit_scored(frame, names).values():
+        regressor.save(spark, folder)
+    return True
+
+
+def score_with_saved(feats: DataFrame, folder: str, names: Sequence[str] = md.MODEL_NAMES) -> DataFrame:
+    """Predictions and errors of the models saved in ``folder`` for every feature row."""
+    spark = feats.sparkSession
+    frame = feature_matrix(feats, KEYS, ORDER)
+    scored = [md.load_regressor(spark, folder, name)(frame).withColumn("model", F.lit(name)) for name in names]
+    return _union(scored).select(
+        "instrument_id", "trade_date", "model", F.col("label").alias("actual"), "prediction",
+        (F.col("prediction") - F.col("label")).alias("error"),
     )
 
 
+def score_new_bars(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Score the sessions from ``cutoff`` on with models fitted and saved before it."""
+    feats, folder = shared_features(spark, data_dir), output_dir(spark, "saved_models")
+    trained = save_models_before(feats, cutoff, folder)
+    new = feats.where(F.col("trade_date") >= F.lit(cutoff).cast("date"))
+    if not trained:
+        return spark.createDataFrame([], "instrument_id long, trade_date date, model string, actual double, prediction double, error double")
+    return write_table(score_with_saved(new, folder), f"{output_dir(spark, 'scores')}/scores")
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the three tree models, all 46 features, ranked per model."""
     frame = _frame(spark, data_dir)

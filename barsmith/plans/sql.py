@@ -12,6 +12,7 @@ from __future__ import annotations
 from barsmith.plans import analysis as a
 from barsmith.plans import feed as fd
 from barsmith.plans import features as ft
+from barsmith.plans import market as mk
 from barsmith.plans import prints as pr
 
 ORACLE_SQL: dict[str, str] = {
@@ -64,6 +65,9 @@ ORACLE_SQL: dict[str, str] = {
     "signal_history": a.SIGNAL_HISTORY_SQL,
     "walk_forward_evaluation": a.WALK_FORWARD_EVALUATION_SQL,
     "signal_hit_rate": a.SIGNAL_HIT_RATE_SQL,
+    "market_breadth": mk.MARKET_BREADTH_SQL,
+    "signal_backtest": mk.SIGNAL_BACKTEST_SQL,
+    "point_in_time_indicators": mk.POINT_IN_TIME_SQL,
     "clean_trade_prints": pr.CLEAN_PRINTS_SQL,
     "daily_bars_from_prints": pr.DAILY_BARS_FROM_PRINTS_SQL,
     "minute_bars_from_prints": pr.MINUTE_BARS_FROM_PRINTS_SQL,

@@ -38,7 +38,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Header names the loader binds, and the columns they become.
@@ -90,6 +90,37 @@ def parse_count(text: Column) -> Column:
     return F.when(number.rlike(r"^[+-]?[0-9]+$"), number.try_cast("bigint"))
 
 
+def read_folder(spark: SparkSession, folder: str, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The lines of every file below ``folder``, as ``classify_lines`` takes them.
+
+    ``file_id=<n>/file_name=<name>`` folders, if there are any, give a file's id and name.
+    Otherwise the name is the file's own, and ids follow the order of the paths.  All
+    files are read in one scan, whatever their column order.  A large file may be read in
+    several blocks; ``stage`` writes the raw lines once under a name, and the line numbers
+    then follow from the number of lines in the blocks before.
+    """
+    found = spark.read.option("lineSep", "\n").text(folder)
+    named = {"file_id", "file_name"} <= set(found.columns)
+    own_name = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -1))
+    lines = stage(found.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+        (F.col("file_id").cast("bigint") if named else F.lit(None).cast("bigint")).alias("file_id"),
+        (F.col("file_name").cast("string") if named else own_name).alias("file_name"),
+    ), "lines")
+    blocks = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("line_id").alias("_first"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    if not named:
+        paths = lines.select("_path").distinct().orderBy("_path")
+        files = stage(paths.withColumn("file_id", F.monotonically_increasing_id()), "files")
+        lines = lines.drop("file_id").join(files, "_path")
+    number = F.col("_before") + F.col("line_id") - F.col("_first") + 1
+    return lines.join(blocks, ["_path", "_block"]).select("line_id", "file_id", "file_name", number.alias("line_no"), "line")
+
+
 def classify_lines(lines: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every non-empty line with its parsed values and its fate.
 

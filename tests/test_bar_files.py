@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine
+from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine, read_folder
 from barsmith.streaming.bar_files import current_bars, current_quarantine, load_stream
 
 HEADER = "﻿Date ,Open ,High ,Low ,Close ,Shares Traded ,Turnover (₹ Cr)"
@@ -90,3 +90,30 @@ def test_late_lines_of_a_known_file_are_loaded(spark, tmp_path):
     batch = classify_lines(lines)
     assert sorted(current_bars(spark, folders[1]).collect()) == sorted(clean_table(batch).select(*current_bars(spark, folders[1]).columns).collect())
     assert sorted(current_quarantine(spark, folders[1]).collect()) == sorted(quarantine(batch).collect())
+
+
+def test_folder_of_csv_files(spark, tmp_path):
+    # Made-up files: different column orders, one without turnover, one with a bad date.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "AA_2023.csv").write_text(
+        'Date,Open,High,Low,Close,Shares Traded,Turnover (₹ Cr)\r\n02-JAN-2023,1,2,0.5,1.5,"1,000",7\r\n\r\n03-Jan-2023,1,2,1,-,5,7\r\n', "utf-8")
+    (tmp_path / "in" / "AA_2024.csv").write_text("Close,Date,Open,High,Low,Shares Traded\n9,02-Jan-2023,9,9,9,9\n4,04-Jan-2023,3,5,2,8\n", "utf-8")
+    (tmp_path / "in" / "BB_2024.csv").write_text("Date,Open,High,Low,Close,Shares Traded\n32-Jan-2023,1,1,1,1,1\n02-Jan-2023,1,1,1,1,1\n", "utf-8")
+
+    def stage(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50b")
+    try:
+        lines = stage(read_folder(spark, str(tmp_path / "in"), stage), "numbered")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    numbers = {}
+    for r in lines.collect():
+        numbers.setdefault(r["file_name"], []).append(r["line_no"])
+    assert {k: sorted(v) for k, v in numbers.items()} == {"AA_2023.csv": [1, 2, 3, 4], "AA_2024.csv": [1, 2, 3], "BB_2024.csv": [1, 2, 3]}
+    found = classify_lines(lines)
+    kept = [(r["symbol"], str(r["trade_date"]), r["close"], r["volume"], r["turnover"]) for r in clean_table(found).collect()]
+    assert sorted(kept, key=str) == [("AA", "2023-01-02", 1.5, 1000, 7.0), ("AA", "2023-01-04", 4.0, 8, None)]
+    assert sorted(r["reason"] for r in quarantine(found).collect()) == ["bad_file", "bad_file", "duplicate", "missing_cell"]

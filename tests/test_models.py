@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from barsmith.operators import forecast as fc
 from barsmith.operators import models as md
 from barsmith.operators.features import FEATURE_NAMES
+from barsmith.plans.common import shared_features
+from barsmith.plans.models import advise
 
 
 def _numeric_grad(fn, params, key, x, y, eps=1e-6):
@@ -130,3 +132,35 @@ def test_network_forecast_with_fitted_model_matches_brute_force(spark):
         return md.mlp_forward((rows - model["shift"]) / model["scale"], model["params"]) * sd + mu
 
     _check_path(path, x, f)
+
+
+def test_saved_models_predict_the_same(spark, tmp_path):
+    frame = _frame(spark, 200)
+    scaling = md.standard_fit(frame)
+    made = [
+        md.Regressor("linear", md.fit_linear(frame, scaling=scaling)[0], *scaling),
+        md.Regressor("random_forest", md.fit_random_forest(frame, trees=3)[0]),
+        md.Regressor("gradient_boosting", md.fit_boosting(frame, trees=3)[0]),
+        md.Regressor("kernel_svr", md.fit_kernel_svr(frame, passes=3)[0]),
+        md.Regressor("neural_network", md.fit_neural_network(frame, passes=3)[0]),
+    ]
+    for model in made:
+        model.save(spark, str(tmp_path))
+        loaded = md.load_regressor(spark, str(tmp_path), model.name)
+        before, after = ([r["prediction"] for r in m(frame).orderBy("trade_date", "label").collect()] for m in (model, loaded))
+        assert after == pytest.approx(before, rel=1e-9)
+
+
+def test_advice_from_trained_models(spark, sf_dir, tmp_path):
+    feats = shared_features(spark, sf_dir)
+    advice = {r["instrument_id"]: r for r in advise(feats, str(tmp_path), names=("linear", "neural_network")).collect()}
+    board = spark.read.parquet(f"{tmp_path}/leaderboard").collect()
+    path = {r["instrument_id"]: r for r in spark.read.parquet(f"{tmp_path}/forecast").where("step = 5").collect()}
+    assert set(advice) == {r["instrument_id"] for r in feats.select("instrument_id").distinct().collect()}
+    for i, row in advice.items():
+        models = sorted((r for r in board if r["instrument_id"] == i), key=lambda r: (r["overfit"], r["rank"]))
+        assert (row["model"], row["r2"], row["warning"]) == (models[0]["model"], models[0]["r2"], models[0]["overfit"])
+        change = 100 * (path[i]["prediction"] - row["last_close"]) / row["last_close"]
+        assert row["expected_return_pct"] == pytest.approx(change)
+        level = "STRONG BUY" if change > 2 else "BUY" if change > 0.5 else "HOLD" if change > -0.5 else "SELL" if change > -2 else "STRONG SELL"
+        assert row["signal"] == level
