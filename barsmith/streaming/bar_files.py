@@ -2,9 +2,10 @@
 
 Each micro-batch carries newly arrived lines.  Lines that an earlier batch
 logged are skipped, so nothing is loaded twice after a restart, while late
-lines of a known file still count.  The new lines are logged under the batch id, and the symbols they
-touch are re-resolved from all their logged lines with the rules of the
-batch loader, so an earlier file id still wins a duplicate date even when it
+lines of a known file still count.  The new lines are logged under the batch id
+and a hash bucket of their symbol, so a batch reads only the buckets it touches.
+The touched symbols are re-resolved from all their logged lines with the rules of
+the batch loader, so an earlier file id still wins a duplicate date even when it
 arrives later.  Outputs of a batch are written under its batch id with
 overwrite; the current tables are, per symbol, those of the latest batch
 that touched it.
@@ -19,6 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from barsmith.sources.bar_files import classify_lines, clean_table, load_profile, quarantine
 from barsmith.sources.tables import path_exists
 
+# Parts of the line log; a symbol's lines are all in one.
+BUCKETS = 64
+
 
 def _symbol():
     """The symbol of a line: its file name up to the last underscore."""
@@ -28,22 +32,20 @@ def _symbol():
 def load_stream(lines: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch
+        fresh = batch.withColumn("bucket", F.pmod(F.xxhash64(_symbol()), F.lit(BUCKETS)).cast("int"))
+        buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        schema = fresh.withColumn("batch_id", F.lit(batch_id)).schema
+
+        def logged() -> DataFrame:
+            return spark.read.schema(schema).parquet(f"{out}/lines").where(F.col("bucket").isin(buckets))
+
         if path_exists(spark, f"{out}/lines"):
-            loaded = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") < batch_id).select("line_id")
-            fresh = batch.join(loaded, "line_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
-        new_lines = spark.read.parquet(f"{out}/lines/batch_id={batch_id}")
-        symbols = new_lines.select(_symbol().alias("symbol")).distinct()
+            fresh = fresh.join(logged().where(F.col("batch_id") < batch_id).select("line_id"), "line_id", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/lines/batch_id={batch_id}")
+        symbols = logged().where(F.col("batch_id") == batch_id).select(_symbol().alias("symbol")).distinct()
         symbols.write.mode("overwrite").parquet(f"{out}/touched/batch_id={batch_id}")
         touched = spark.read.parquet(f"{out}/touched/batch_id={batch_id}")
-        history = (
-            spark.read.parquet(f"{out}/lines")
-            .drop("batch_id")
-            .withColumn("symbol", _symbol())
-            .join(touched, "symbol", "left_semi")
-            .drop("symbol")
-        )
+        history = logged().drop("batch_id", "bucket").withColumn("symbol", _symbol()).join(touched, "symbol", "left_semi").drop("symbol")
         classified = classify_lines(history)
         classified.write.mode("overwrite").parquet(f"{out}/classified/batch_id={batch_id}")
         done = spark.read.parquet(f"{out}/classified/batch_id={batch_id}")
