@@ -135,27 +135,36 @@ def fit(texts: list[str], labels: list[str], *, turns: int = 40, rate: float = 0
     return LanguageModel(languages, weights, transitions)
 
 
+def text_languages(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array]:
+    """The language of each text and its score."""
+    words = words_of(texts, LETTERS)
+    sums = np.zeros((words.rows, max(1, len(model.languages))))
+    count = np.bincount(words.row, minlength=words.rows)
+    if len(words.start) and model.languages:
+        place = np.arange(len(words.row)) - np.repeat(np.cumsum(count) - count, count)
+        found, _ = marginals(emissions(words, *word_features(words), model.weights), place, model.transitions)
+        for k in range(found.shape[1]):
+            sums[:, k] = np.bincount(words.row, found[:, k], words.rows)
+    best = sums.argmax(axis=1)
+    score = sums[np.arange(words.rows), best] / np.maximum(count, 1)
+    known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(model.languages)
+    names = np.array([*model.languages, UNKNOWN], object)
+    return pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, np.minimum(score, 1.0), 0.0))
+
+
 def _predicted(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    model = model.value
     for batch in batches:
         for part in text_slices(batch, "text"):
-            texts = part.column("text")
-            words = words_of(texts, LETTERS)
-            sums = np.zeros((words.rows, max(1, len(model.languages))))
-            count = np.bincount(words.row, minlength=words.rows)
-            if len(words.start) and model.languages:
-                place = np.arange(len(words.row)) - np.repeat(np.cumsum(count) - count, count)
-                found, _ = marginals(emissions(words, *word_features(words), model.weights), place, model.transitions)
-                for k in range(found.shape[1]):
-                    sums[:, k] = np.bincount(words.row, found[:, k], words.rows)
-            best = sums.argmax(axis=1)
-            score = sums[np.arange(words.rows), best] / np.maximum(count, 1)
-            known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(model.languages)
-            names = np.array([*model.languages, UNKNOWN], object)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, np.minimum(score, 1.0), 0.0))],
-                ["id", "lang_pred", "score"],
-            )
+            found = text_languages(part.column("text"), model.value)
+            yield pa.RecordBatch.from_arrays([part.column("id"), *found], ["id", "lang_pred", "score"])
+
+
+def _filled(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            found, _ = text_languages(part.column("text"), model.value)
+            found = pc.if_else(pc.equal(found, UNKNOWN), pa.scalar(None, pa.string()), found)
+            yield part.set_column(part.schema.get_field_index("lang"), "lang", pc.coalesce(part.column("lang"), found))
 
 
 def train(labelled: DataFrame, *, rows_per_language: int = 400, characters: int = 1500) -> LanguageModel:
@@ -187,6 +196,15 @@ def predict(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id",
     return docs.mapInArrow(partial(_predicted, model=shared), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column)
 
 
+def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows with the language found where ``lang`` is null; all rows and columns stay.
+
+    Where no language is found, ``lang`` stays null.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_filled, model=shared), docs.schema)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """Whether a row is kept from training: a third of all ids."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1
