@@ -20,6 +20,10 @@ from barsmith.llm.words import mixed
 from barsmith.sources.tables import read_table, ship_package
 
 
+# What a key and a comparison cost, next to moving a vector that shares its key.
+KEY_COST, MEETING_COST = 0.1, 0.01
+
+
 def learn_rotation(centred: np.ndarray, seed: int, turns: int = 30) -> np.ndarray:
     """Iterative quantisation: a rotation that brings vectors close to their signs.
 
@@ -34,17 +38,37 @@ def learn_rotation(centred: np.ndarray, seed: int, turns: int = 30) -> np.ndarra
     return rotation
 
 
-def hamming_tables(rows: int, min_cosine: float, recall: float) -> tuple[int, int]:
-    """Bits for each table's key, and the number of tables.
+def unit(matrix: np.ndarray) -> np.ndarray:
+    """The rows of a matrix without zero rows, each at length 1."""
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def widest_angle(centred: np.ndarray, min_cosine: float) -> float:
+    """The angle at the centre between unit vectors that have the least cosine.
+
+    Such a pair is a fixed distance apart, so its angle grows as the centre comes
+    nearer.  The nearest hundredth of the sample decides.
+    """
+    near = np.quantile(np.linalg.norm(centred, axis=1), 0.01)
+    half = math.sqrt(max(1 - min_cosine, 0) / 2)
+    return 2 * math.asin(half / near) if near > half else math.pi
+
+
+def hamming_tables(rows: int, angle: float, recall: float) -> tuple[int, int]:
+    """Bits for each table's key, and the number of tables, at the least cost.
 
-    Keys have a few bits more than it takes to number the rows, so chance meetings
-    stay rare at every size.  A bit of two vectors at the least cosine differs with
-    probability angle / pi; the tables suffice for such a pair to share a key in at
-    least one of them with probability ``recall``.
+    A bit of two vectors differs with probability ``angle`` / pi; the tables suffice
+    for such a pair to share a key in at least one of them with probability
+    ``recall``.  More bits make chance meetings rarer but need more tables.  Only vectors
+    that share a key are moved and compared.  Without bits all vectors meet in one
+    table, which is left for angles too wide for keys.
     """
-    width = min(math.ceil(math.log2(max(rows, 2))) + 4, 60)
-    same = (1 - math.acos(min_cosine) / math.pi) ** width
-    return width, max(1, math.ceil(math.log(1 - recall) / math.log1p(-min(same, 1 - 1e-9))))
+    width = np.arange(min(math.ceil(math.log2(max(rows, 2))) + 4, 60) + 1)
+    same = np.clip((1 - angle / math.pi) ** width, 1e-15, 1 - 1e-9)
+    tables = np.maximum(1, np.ceil(math.log(1 - recall) / np.log1p(-same)))
+    meetings = rows * 0.5**width
+    best = int(np.argmin(tables * (KEY_COST - np.expm1(-meetings) + MEETING_COST * meetings)))
+    return best, int(tables[best])
 
 
 def _coded(
@@ -55,7 +79,7 @@ def _coded(
         rows, matrix = matrix_of(batch.column("vector"), len(centre))
         some = matrix.any(axis=1)
         rows, matrix = rows[some], matrix[some]
-        bits = ((matrix - centre) @ rotation > 0)[:, : width * tables].reshape(-1, tables, width)
+        bits = ((unit(matrix) - centre) @ rotation > 0)[:, : width * tables].reshape(len(matrix), tables, width)
         keys = mixed((bits @ powers).astype(np.uint64) + mixed(np.arange(tables, dtype=np.uint64)))
         content, vector = [None] * batch.num_rows, [None] * batch.num_rows
         for i, x in zip(rows.tolist(), matrix):
@@ -73,8 +97,7 @@ def _coded(
 def _links(batches: Iterator[pa.RecordBatch], length: int, tables: int, min_cosine: float) -> Iterator[pa.RecordBatch]:
     """For each vector of a cell: links not seen in an earlier table, and another vector that links lead to."""
     for batch, cells in whole_cells(batches):
-        matrix = unpacked(batch.column("vector"), length)
-        matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        matrix = unit(unpacked(batch.column("vector"), length))
         keys, bucket = batch.column("keys").flatten().to_numpy().reshape(-1, tables), batch.column("bucket").to_numpy()
         ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
         links, linked = np.zeros(len(ids)), [np.empty((2, 0), np.int64)]
@@ -113,8 +136,8 @@ def similar_vectors(
     linked to this one, and the smallest id that links reach (its own included).
     Ids are whole numbers.
 
-    Rotations learned on ``sample_rows`` vectors turn every vector into a balanced
-    binary code.  Vectors that share a part of their code are compared in double
+    Rotations learned on ``sample_rows`` vectors turn the direction of every vector into
+    a balanced binary code.  Vectors that share a part of their code are compared in double
     precision, so no false link remains; ``recall`` is the chance of finding a link
     at the least cosine, and closer pairs are found more surely.
 
@@ -128,11 +151,13 @@ def similar_vectors(
     sample = sampled(vectors, sample_rows)
     length = usual_length(sample["vector"])
     _, matrix = matrix_of(sample["vector"], length)
+    matrix = matrix[matrix.any(axis=1)]
     if not length or not len(matrix):
         return vectors.select("id").distinct().select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    width, tables = hamming_tables(vectors.count(), min_cosine, recall)
+    matrix = unit(matrix)
     centre = matrix.mean(axis=0)
-    rotation = np.hstack([learn_rotation(matrix - centre, seed) for seed in range(math.ceil(width * tables / length))])
+    width, tables = hamming_tables(vectors.count(), widest_angle(matrix - centre, min_cosine), recall)
+    rotation = np.hstack([learn_rotation(matrix - centre, seed) for seed in range(max(1, math.ceil(width * tables / length)))])
     code = partial(_coded, centre=centre, rotation=rotation, width=width, tables=tables)
     coded = vectors.mapInArrow(code, "id long, content binary, vector binary, keys array<long>")
     coded = saved(coded.groupBy("id").agg(F.min(F.struct("content", "vector", "keys")).alias("v")).select("id", "v.*"), "codes")

@@ -61,6 +61,22 @@ def test_vector_links_equal_brute_force(vectors):
     assert similar_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common", [0.5, 0.7, 0.8, 0.95])
+def test_vectors_of_mixed_lengths_with_a_common_direction_link(cluster, common):
+    # ``common`` is the squared length of the mean direction; each vector has a partner at a cosine of 0.955.
+    random = np.random.default_rng(6)
+    noise = np.linalg.qr(random.standard_normal((1000, 63, 2)))[0]
+    turn = np.arccos((0.955 - common) / (1 - common))
+    own = np.concatenate((noise[:, :, 0], noise[:, :, 0] * np.cos(turn) + noise[:, :, 1] * np.sin(turn)))
+    matrix = np.hstack((np.full((2000, 1), common**0.5), own * (1 - common) ** 0.5)) * random.choice([0.5, 1, 2, 40], (2000, 1))
+    rows = [(i, x.tolist()) for i, x in enumerate(matrix)]
+    found = {x.vec_id: x for x in similar_vectors(cluster.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    counted = np.array([found[i].n_links for i in range(2000)])
+    assert (counted <= links).all() and counted.sum() >= 0.98 * links.sum()
+
+
 def test_top_k_equals_brute_force(vectors):
     matrix, df = vectors
     whole = np.floor(matrix * 8)
