@@ -81,7 +81,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         for part in text_slices(batch, "text"):
             n = part.num_rows
             row, value, times = shingles(part.column("text"), size)
-            signature = prob_minhash(row, value, 1 + np.log(times), n, SLOTS)
+            # Equal weights, so signatures estimate the similarity that links are held to.
+            signature = prob_minhash(row, value, np.ones(len(row)), n, SLOTS)
             banded = signature[:, : BANDS * BAND_SIZE].reshape(n, BANDS, BAND_SIZE)
             bands = np.zeros((n, BANDS), np.uint64)
             for i in range(BAND_SIZE):

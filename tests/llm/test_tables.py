@@ -39,6 +39,14 @@ def test_near_duplicates(cluster):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_repeat_a_passage_more_often_are_near_duplicates(cluster):
+    draw = random.Random(7)
+    prose, passage = ([f"w{draw.randrange(10**6)}" for _ in range(n)] for n in (150, 60))
+    docs = [(1, " ".join(prose + passage)), (2, " ".join(prose + passage * 20)), (3, " ".join(passage))]
+    found = near_duplicates(cluster.createDataFrame(docs, "doc_id long, text string"))
+    assert dict(found.collect()) == {1: 1, 2: 1, 3: 3}
+
+
 @pytest.fixture(scope="module")
 def vectors(cluster):
     random = np.random.default_rng(0)
