@@ -44,6 +44,7 @@ def mixed_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``<id_column>, size, source_size, target, copies``: how often the mix takes each row.
 
@@ -57,11 +58,12 @@ def mixed_sources(
     spread over many tasks.  ``seed`` fixes the offsets, and reruns agree.
 
     A null text has size 0.  Null is a source of its own.  Each of several equal rows
-    counts for itself.
+    counts for itself.  The columns ``carried`` are returned too, and order rows that
+    share an id.
     """
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
     sized = saved(
-        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size")), "sizes"
+        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"), *carried), "sizes"
     )
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
@@ -78,24 +80,26 @@ def mixed_sources(
     starts = starts.join(sources, starts["source"].eqNullSafe(sources["source"])).select(
         starts["source"].alias("source_"), F.col("band").alias("band_"), F.col("part").alias("part_"), "start", "source_size", "target", "rate", "offset"
     )
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("size", F.xxhash64("id"), "id"))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("size", F.xxhash64("id"), "id", *carried))
     placed = blocked.withColumn("place", place)
     same = placed["source"].eqNullSafe(F.col("source_")) & (F.col("band") == F.col("band_")) & (F.col("part") == F.col("part_"))
     reached = F.floor(F.col("rate") * (F.col("start") + F.col("place")) + F.col("offset"))
     passed = F.floor(F.col("rate") * (F.col("start") + F.col("place") - 1) + F.col("offset"))
     return placed.join(starts, same).select(
-        F.col("id").alias(id_column), "size", "source_size", "target", F.least(reached - passed, F.lit(most)).cast("int").alias("copies")
+        F.col("id").alias(id_column), "size", "source_size", "target", F.least(reached - passed, F.lit(most)).cast("int").alias("copies"), *carried
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of the mix, with all columns: a document stands as often as it is taken.
+    """The rows of the mix, with all columns: a row stands as often as it is taken.
 
-    Rows that repeat a document's id are taken alike.
+    Rows without an id, and rows that repeat one, count for themselves.  The rows are
+    written with a number each, so only numbers and sizes are sorted, not texts.
     """
-    copies = mixed_sources(docs).groupBy("doc_id").agg(F.min("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    mix = mixed_sources(rows.withColumn("_text", F.xxhash64("text")), carried=("_text", "_row"))
+    taken = rows.join(mix.where("copies > 0").select("_row", F.col("copies").alias("_copies")), "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

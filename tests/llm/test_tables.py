@@ -122,6 +122,19 @@ def test_mix_meets_its_targets(spark):
     assert mixed_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_count_for_themselves(spark):
+    rows = [(None if i % 2 else i // 20, "w " * (i % 50 + 1) + str(i), "ab"[i % 3 > 0]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = mixed_sources(docs).groupBy("source_size").agg({"target": "max"}).collect()
+    taken = {"a": 0, "b": 0}
+    mix = [tuple(x) for x in mixed_documents(docs).collect()]
+    for _, text, source in mix:
+        taken[source] += len(text.split())
+    assert set(mix) <= set(rows)
+    assert all(abs(x - y) <= 60 for x, y in zip(sorted(taken.values()), sorted(x[1] for x in want)))
+    assert sorted(mixed_documents(docs.repartition(5)).collect(), key=str) == sorted(mix, key=str)
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = dt.date
     changes = [
