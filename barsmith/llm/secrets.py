@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.tables import saved
 from barsmith.llm.words import text_slices
-from barsmith.sources.tables import read_table, ship_package
+from barsmith.sources.tables import path_exists, read_table, shared_dir, ship_package
 
 
 class Rule(NamedTuple):
@@ -104,24 +105,42 @@ def scan_texts(docs: DataFrame, ledger: DataFrame | None = None, text_column: st
     return saved(hits.select("blob", F.array_sort("found", by_start).alias("findings")), "findings"), new
 
 
-def scan_secrets(docs: DataFrame, *, ledger: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def ledger_path(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the ledger for the corpus in ``data_dir``, in the shared folder."""
+    return f"{shared_dir(spark)}/secret_ledger/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:32]}"
+
+
+def _findings(docs: DataFrame, ledger: str | None, text_column: str = "text") -> DataFrame:
+    """``blob, findings`` of each text with secrets; new entries are appended to the ledger at ``ledger``."""
+    spark = docs.sparkSession
+    known = None
+    if ledger and path_exists(spark, ledger):
+        known = spark.read.schema(f"blob binary, rule string, version int, found {FINDINGS}").parquet(ledger)
+    hits, new = scan_texts(docs, known, text_column)
+    if ledger and not new.isEmpty():
+        new.write.mode("append").parquet(ledger)
+    return hits
+
+
+def scan_secrets(docs: DataFrame, *, ledger: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``<id_column>, findings`` for each row, by start and then in the order of the rules.
 
     Positions count characters; ``stop`` is exclusive.  A null text counts as empty.
-    Every row is returned, repeated ones too.
+    Every row is returned, repeated ones too.  Texts in the ledger in the folder
+    ``ledger`` are not scanned again, and new ones are added to it.
     """
-    hits, _ = scan_texts(docs, ledger, text_column)
+    hits = _findings(docs, ledger, text_column)
     found = docs.select(F.col(id_column).alias("id"), _digest(text_column).alias("blob")).join(hits, "blob", "left")
     return found.select(F.col("id").alias(id_column), F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
-def redacted(docs: DataFrame) -> DataFrame:
+def redacted(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """The documents with every secret replaced by ``[kind]``; all rows and columns stay.
 
     Overlapping findings become one mark, named for the first.  ``n_chars`` follows
-    the new text; a null text stays null.
+    the new text; a null text stays null.  ``ledger`` is as in ``scan_secrets``.
     """
-    hits, _ = scan_texts(docs)
+    hits = _findings(docs, ledger)
     hits = hits.select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
 
     def mark(done: Column, x: Column) -> Column:
@@ -137,9 +156,12 @@ def redacted(docs: DataFrame) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, a digest of the base findings, and all spans."""
+    """Secrets of every document: counts by kind, a digest of the base findings, and all spans.
+
+    A later run on the same corpus scans only texts that are new to it.
+    """
     ship_package(spark)
-    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    found = scan_secrets(read_table(spark, data_dir, "documents"), ledger=ledger_path(spark, data_dir))
 
     def spans(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
