@@ -61,6 +61,19 @@ def time_split(features: DataFrame, keys: Sequence[str] = KEYS, order: str = ORD
     return df.withColumn("is_test", F.col("rn") >= F.col("n") - n_test)
 
 
+def forecast_rows(features: DataFrame, horizon: int, keys: Sequence[str] = KEYS, order: str = ORDER) -> DataFrame:
+    """``keys, order, features, label, close, is_test`` for learning to forecast.
+
+    ``label`` is the close ``horizon`` rows later.  Test rows are those of ``time_split``;
+    rows whose label lies among them are left out of training.
+    """
+    split = time_split(features, keys, order)
+    first_test = F.min(F.when(F.col("is_test"), F.col("rn"))).over(Window.partitionBy(*keys))
+    split = split.withColumn("first_test", first_test)
+    rows = feature_matrix(split, keys, order, horizon=horizon, keep=["close", "is_test", "rn", "first_test"])
+    return rows.where(F.col("is_test") | (F.col("rn") + horizon < F.col("first_test"))).drop("rn", "first_test")
+
+
 def _summary(matrix: DataFrame, metrics: Sequence[str]):
     """MLlib ``Summarizer`` metrics of the training rows' feature vectors, or None without rows.
 

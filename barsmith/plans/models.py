@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import pct_change, safe_div
@@ -13,9 +13,10 @@ from barsmith.operators import forecast as fc
 from barsmith.operators import models as md
 from barsmith.operators import signals as sg
 from barsmith.operators.evaluation import best_model, leaderboard, regression_metrics
-from barsmith.operators.features import FEATURE_NAMES, feature_matrix
+from barsmith.operators.features import FEATURE_NAMES, feature_matrix, forecast_rows, time_split
 from barsmith.operators.indicators import KEYS, ORDER
 from barsmith.operators.reports import dashboard_series
+from barsmith.operators.series_models import predict_each_series
 from barsmith.plans.common import output_dir, shared_features, write_table
 
 
@@ -25,48 +26,35 @@ def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(frame, f"{output_dir(spark, 'model_frame')}/frame")
 
 
-def _save_mllib(model, spark: SparkSession, name: str) -> None:
-    model.write().overwrite().save(f"{output_dir(spark, 'models')}/{name}")
-
-
-def _save_custom(model: dict, spark: SparkSession, name: str) -> None:
-    md.save_params(spark, model, f"{output_dir(spark, 'models')}/{name}")
+def _fit_and_save(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fit one model, save it with its scaling, and return its test predictions."""
+    regressor, preds = md.fit_one(_frame(spark, data_dir), name)
+    regressor.save(spark, output_dir(spark, "models"))
+    return preds
 
 
 def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, preds = md.fit_linear(_frame(spark, data_dir))
-    _save_mllib(model, spark, "linear")
-    return preds
+    return _fit_and_save(spark, data_dir, "linear")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, preds = md.fit_random_forest(_frame(spark, data_dir))
-    _save_mllib(model, spark, "random_forest")
-    return preds
+    return _fit_and_save(spark, data_dir, "random_forest")
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, preds = md.fit_boosting(_frame(spark, data_dir), depth=3, rate=0.1)
-    _save_mllib(model, spark, "gradient_boosting")
-    return preds
+    return _fit_and_save(spark, data_dir, "gradient_boosting")
 
 
 def fit_deep_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, preds = md.fit_boosting(_frame(spark, data_dir), depth=6, rate=0.3)
-    _save_mllib(model, spark, "deep_boosting")
-    return preds
+    return _fit_and_save(spark, data_dir, "deep_boosting")
 
 
 def fit_kernel_svr(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, preds, _ = md.fit_kernel_svr(_frame(spark, data_dir))
-    _save_custom(model, spark, "kernel_svr")
-    return preds
+    return _fit_and_save(spark, data_dir, "kernel_svr")
 
 
 def fit_neural_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, preds, _ = md.fit_neural_network(_frame(spark, data_dir))
-    _save_custom(model, spark, "neural_network")
-    return preds
+    return _fit_and_save(spark, data_dir, "neural_network")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -213,12 +201,77 @@ def score_new_bars(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the three tree models, all 46 features, ranked per model."""
     frame = _frame(spark, data_dir)
-    models = {
-        "random_forest": md.fit_random_forest(frame)[0],
-        "gradient_boosting": md.fit_boosting(frame, depth=3, rate=0.1)[0],
-        "deep_boosting": md.fit_boosting(frame, depth=6, rate=0.3)[0],
-    }
-    rows = md.feature_importance(models)
+    fitted = md.fit_scored(frame, ("random_forest", "gradient_boosting", "deep_boosting"))
+    rows = md.feature_importance({name: regressor.model for name, (regressor, _) in fitted.items()})
     table = spark.createDataFrame(rows, "model string, feature string, importance double")
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature")))
     return table.select("model", "feature", "importance", rank.cast("int").alias("rank"))
+
+
+def forecast_skill(feats: DataFrame, out: str, horizon: int = 5, names: Sequence[str] = md.MODEL_NAMES) -> DataFrame:
+    """Errors of each instrument's own models at forecasting, against keeping today's close.
+
+    Training and test predictions are written under ``out``, and the errors come from there.
+    An instrument without training or test rows has none.
+    """
+    rows = write_table(forecast_rows(feats, horizon), f"{out}/rows")
+    predictions = write_table(predict_each_series(rows, KEYS, ORDER, names), f"{out}/predictions")
+
+    def error(column: str, test: bool) -> Column:
+        return F.sqrt(F.avg(F.when(F.col("is_test") == test, (F.col(column) - F.col("label")) ** 2)))
+
+    errors = predictions.groupBy("instrument_id", "model").agg(
+        F.count_if(~F.col("is_test")).alias("n_train"),
+        F.count_if("is_test").alias("n_test"),
+        error("prediction", False).alias("train_rmse"),
+        error("close", False).alias("naive_train_rmse"),
+        error("prediction", True).alias("test_rmse"),
+        error("close", True).alias("naive_test_rmse"),
+    )
+    return errors.where("n_test > 0").withColumn("skill", 1 - safe_div("test_rmse", "naive_test_rmse"))
+
+
+def forecast_skill_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether models of an instrument's own past forecast better than its last close."""
+    return forecast_skill(shared_features(spark, data_dir), output_dir(spark, "forecast_skill"))
+
+
+FOLDS = 4
+
+
+def walk_forward(feats: DataFrame, out: str, names: Sequence[str] = md.MODEL_NAMES) -> DataFrame:
+    """Metrics and ranks of trained models on four growing histories, by instrument.
+
+    Fold k learns from the first (k + 3) eighths of every series, pooled, and is tested on
+    the eighth after them.  The fits of all folds run side by side.  The test predictions
+    are written under ``out``, and all figures come from there.
+    """
+    spark = feats.sparkSession
+    rows = time_split(feats).withColumn("_eighths", F.array(*[F.floor(F.col("n") * i / 8) for i in range(4, 4 + FOLDS + 1)]))
+    rows = write_table(feature_matrix(rows, keep=["rn", "_eighths"]), f"{out}/rows")
+
+    def fold(k: int) -> DataFrame:
+        start, end = F.get("_eighths", F.lit(k - 1)), F.get("_eighths", F.lit(k))
+        return rows.where(F.col("rn") < end).withColumn("is_test", F.col("rn") >= start).drop("rn", "_eighths")
+
+    def fitted(k: int, name: str) -> None:
+        predictions = md.fit_one(fold(k), name)[1].select("*", F.lit(k).alias("fold"), F.lit(name).alias("model"))
+        write_table(predictions, f"{out}/predictions/{k}-{name}")
+
+    some = [k for k in range(1, FOLDS + 1) if not fold(k).where(~F.col("is_test")).isEmpty()]
+    if not some:
+        return spark.createDataFrame(
+            [], "instrument_id long, fold int, model string, n_test long, rmse double, mae double, r2 double, rank int, mean_rank double"
+        )
+    md.side_by_side(spark, [lambda k=k, name=name: fitted(k, name) for name in reversed(names) for k in some])
+    predictions = spark.read.parquet(*[f"{out}/predictions/{k}-{name}" for k in some for name in names])
+    keys = ("instrument_id", "fold")
+    metrics = write_table(regression_metrics(predictions, keys), f"{out}/metrics")
+    board = leaderboard(metrics, keys).join(metrics.select(*keys, "model", F.col("n").alias("n_test")), [*keys, "model"])
+    mean_rank = F.avg("rank").over(Window.partitionBy("instrument_id", "model"))
+    return board.select(*keys, "model", "n_test", "rmse", "mae", "r2", "rank", mean_rank.alias("mean_rank"))
+
+
+def walk_forward_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the six regressors do over time, refitted on four growing histories."""
+    return walk_forward(shared_features(spark, data_dir), output_dir(spark, "walk_forward"))

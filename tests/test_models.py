@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from barsmith.operators import forecast as fc
 from barsmith.operators import models as md
 from barsmith.operators.features import FEATURE_NAMES
-from barsmith.plans.common import shared_features
-from barsmith.plans.models import advise
+from barsmith.plans.common import shared_features, write_table
+from barsmith.plans.models import advise, forecast_skill, save_models_before, score_with_saved, walk_forward
+
+
+@pytest.fixture(scope="module")
+def feats(spark, sf_dir):
+    return shared_features(spark, sf_dir)
 
 
 def _numeric_grad(fn, params, key, x, y, eps=1e-6):
@@ -59,22 +64,12 @@ def _r2(df):
     return df.agg(1 - F.sum((F.col("actual") - F.col("prediction")) ** 2) / (F.var_pop("actual") * F.count("*"))).first()[0]
 
 
-def test_models_beat_the_mean(spark):
-    frame = _frame(spark)
-    _, test = md.fit_linear(frame)
-    assert _r2(test) > 0.5
-    _, _, train = md.fit_neural_network(frame, passes=150)
-    assert _r2(train) > 0.5
-    _, _, train = md.fit_kernel_svr(frame, passes=40)
-    assert _r2(train) > 0.0
-
-
 def test_importances_sum_to_one(spark):
-    model, _ = md.fit_random_forest(_frame(spark, 200), trees=5, max_depth=4)
-    rows = md.feature_importance({"rf": model})
-    assert len(rows) == 46
-    assert sum(r[2] for r in rows) == pytest.approx(1.0)
-    assert all(r[2] >= 0 for r in rows)
+    for fit in (lambda x: md.fit_random_forest(x, trees=5, max_depth=4), lambda x: md.fit_boosting(x, trees=5)):
+        rows = md.feature_importance({"trees": fit(_frame(spark, 200))[0]})
+        assert len(rows) == 46
+        assert sum(r[2] for r in rows) == pytest.approx(1.0)
+        assert all(r[2] >= 0 for r in rows)
 
 
 def _start(spark, n=3):
@@ -151,8 +146,7 @@ def test_saved_models_predict_the_same(spark, tmp_path):
         assert after == pytest.approx(before, rel=1e-9)
 
 
-def test_advice_from_trained_models(spark, sf_dir, tmp_path):
-    feats = shared_features(spark, sf_dir)
+def test_advice_from_trained_models(spark, feats, tmp_path):
     advice = {r["instrument_id"]: r for r in advise(feats, str(tmp_path), names=("linear", "neural_network")).collect()}
     board = spark.read.parquet(f"{tmp_path}/leaderboard").collect()
     path = {r["instrument_id"]: r for r in spark.read.parquet(f"{tmp_path}/forecast").where("step = 5").collect()}
@@ -164,3 +158,54 @@ def test_advice_from_trained_models(spark, sf_dir, tmp_path):
         assert row["expected_return_pct"] == pytest.approx(change)
         level = "STRONG BUY" if change > 2 else "BUY" if change > 0.5 else "HOLD" if change > -0.5 else "SELL" if change > -2 else "STRONG SELL"
         assert row["signal"] == level
+
+
+def test_all_six_models_fit_their_training_rows(spark, feats, tmp_path):
+    frame = write_table(md.model_frame(feats), f"{tmp_path}/frame")
+    fitted = md.fit_scored(frame)
+    least = {"kernel_svr": 0.9, "neural_network": 0.9}
+    for name, (regressor, test) in fitted.items():
+        train = regressor(frame.where("not is_test")).select(F.col("label").alias("actual"), "prediction")
+        assert _r2(train) > least.get(name, 0.95), name
+        assert test.count() == frame.where("is_test").count()
+    worst = fitted["linear"][1].agg(F.max(F.abs(F.col("prediction") / F.col("actual") - 1))).first()[0]
+    assert worst < 1e-4
+
+
+def test_saved_linear_model_scores_later_bars(spark, feats, tmp_path):
+    assert save_models_before(feats, "2025-01-01", str(tmp_path), ("linear",))
+    scored = score_with_saved(feats.where("trade_date >= '2025-01-01'"), str(tmp_path), ("linear",))
+    assert scored.agg(F.max(F.abs(F.col("error") / F.col("actual")))).first()[0] < 1e-4
+    assert not save_models_before(feats, "1990-01-01", str(tmp_path), ("linear",))
+
+
+def test_forecast_skill_comes_from_the_written_predictions(spark, feats, tmp_path):
+    found = forecast_skill(feats, str(tmp_path), names=("linear", "gradient_boosting")).toPandas().set_index(["instrument_id", "model"])
+    rows = spark.read.parquet(f"{tmp_path}/predictions").toPandas()
+    closes = {i: own.sort_values("trade_date").close.tolist() for i, own in feats.select("instrument_id", "trade_date", "close").toPandas().groupby("instrument_id")}
+    assert len(found) == 2 * len(closes)
+    for (instrument, model), own in rows.groupby(["instrument_id", "model"]):
+        row, close = found.loc[instrument, model], closes[instrument]
+        n, tests = len(close), -(-len(close) // 5)
+        assert (row.n_train, row.n_test) == (n - tests - 5, tests - 5)
+        own = own.sort_values("trade_date")
+        train, test = own[~own.is_test], own[own.is_test]
+        assert train.label.tolist() == close[5 : n - tests]
+        assert test.label.tolist() == close[n - tests + 5 :]
+        error = [float(np.sqrt(((x[c] - x.label) ** 2).mean())) for x in (train, test) for c in ("prediction", "close")]
+        assert [row.train_rmse, row.naive_train_rmse, row.test_rmse, row.naive_test_rmse] == pytest.approx(error)
+        assert row.skill == pytest.approx(1 - error[2] / error[3])
+        if model == "linear":
+            assert error[0] <= error[1] * 1.0001
+
+
+def test_walk_forward_folds(spark, feats, tmp_path):
+    some = feats.where("instrument_id in (1001, 1003)")
+    found = walk_forward(some, str(tmp_path), names=("linear", "gradient_boosting")).collect()
+    sizes = {r[0]: r[1] for r in some.groupBy("instrument_id").count().collect()}
+    assert len(found) == 2 * 4 * 2
+    for r in found:
+        n = sizes[r.instrument_id]
+        assert r.n_test == n * (r.fold + 4) // 8 - n * (r.fold + 3) // 8
+        assert r.rank == (1 if r.model == "linear" else 2) == r.mean_rank
+    assert walk_forward(some.limit(0), f"{tmp_path}/none").count() == 0
