@@ -20,7 +20,9 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
     Sources share the sum of all sizes by weight; ``weights`` repeat over the
     sources by code point, null last.  No target exceeds ``most`` times its source's
     size: the excess goes to the others by weight.  Sources reach that limit in the
-    order of limit to weight, so one pass in this order finds the final share.
+    order of limit to weight.  What is left for each unit of weight rises with every
+    source at its limit and falls after the first one below it, so the final share is
+    the highest.
     """
     turn = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1
     share = F.get(F.array(*[F.lit(float(x)) for x in weights]), F.pmod(turn, F.lit(len(weights))))
@@ -30,9 +32,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     waiting = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     level = limits.withColumn("level", left / waiting)
-    free = F.when(F.col("limit") >= F.col("weight") * F.col("level"), F.struct(F.col("limit") / F.col("weight"), "level"))
-    final = F.min(free).over(everything)["level"]
-    return level.select("source", "source_size", F.least("limit", F.coalesce(F.col("weight") * final, F.col("limit"))).alias("target"))
+    return level.select("source", "source_size", F.least("limit", F.col("weight") * F.max("level").over(everything)).alias("target"))
 
 
 def mixed_sources(
@@ -71,8 +71,9 @@ def mixed_sources(
     sources = sources.withColumns({"rate": rate, "offset": offset})
 
     spread = sized.count() // BLOCK_ROWS + 1
+    deal = F.when(F.col("id").isNotNull(), F.xxhash64("id", F.lit("block"))).otherwise(F.xxhash64(F.lit("block"), *carried))
     blocked = sized.withColumns(
-        {"band": F.floor(F.log2(F.col("size") + 1.0) * 8), "part": F.pmod(F.xxhash64("id", F.lit("block")), F.lit(spread))}
+        {"band": F.floor(F.log2(F.col("size") + 1.0) * 8), "part": F.pmod(deal, F.lit(spread))}
     )
     block = ["source", "band", "part"]
     earlier = Window.partitionBy("source").orderBy("band", "part").rowsBetween(Window.unboundedPreceding, -1)

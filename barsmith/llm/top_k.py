@@ -169,7 +169,8 @@ def top_k(
 
     * Vectors that are null, hold a null or non-finite component, or have another
       than the usual length take no part; neither do rows without an id.
-    * Of rows that repeat an id, the candidate counts as often as it stands there.
+    * Of rows that repeat an id, the candidate counts as often as it stands there, and
+      one row is the query.
     * With fewer than ``k`` candidates a query returns all.
     """
     spark = vectors.sparkSession
@@ -192,7 +193,7 @@ def top_k(
         if row.query:
             query_radius[row.cell], queries_in[row.cell] = row.far, row.n
     deals = spark.createDataFrame([(i, max(1, -(-int(c) // BLOCK_ROWS))) for i, c in enumerate(counts)], "cell int, blocks int")
-    every = placed.where("query").select("id", "cell", "vector")
+    every = placed.where("query").groupBy("id").agg(F.min(F.struct("cell", "vector")).alias("first")).select("id", "first.*")
 
     def search(queries: DataFrame, pairs: np.ndarray) -> DataFrame:
         """The best rows of the cells in ``pairs`` for queries with a ``least`` score."""

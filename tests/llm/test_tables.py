@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from barsmith.llm.components import connected_components
-from barsmith.llm.mixing import mixed_documents, mixed_sources
+from barsmith.llm.mixing import mixed_documents, mixed_sources, source_targets
 from barsmith.llm.near_duplicates import near_duplicates
 from barsmith.llm.similar_vectors import similar_vectors
 from barsmith.llm.top_k import top_k
@@ -151,3 +151,27 @@ def test_lists_apply_as_of_the_fetch(spark):
     )
     found = {x.capture_id: x.blocked for x in filter_urls(captures, spark.createDataFrame(changes, "list_name string, domain string, changed_on date, listed boolean")).collect()}
     assert found == {**{i: b for i, (_, _, b) in enumerate(urls)}, 99: False}
+
+
+def test_targets_share_everything_even_with_ties(spark):
+    draw = random.Random(11)
+    cases = [[100, 200], [100, 200, 300], [0, 0], [5]] + [[draw.choice((0, 1, 10, 20, 30, 100)) for _ in range(draw.randint(1, 7))] for _ in range(12)]
+    for sizes in cases:
+        sources = spark.createDataFrame([(str(i), n) for i, n in enumerate(sizes)], "source string, source_size long")
+        found = {int(r.source): r.target for r in source_targets(sources, (1, 2, 3), 3).collect()}
+        full: set[int] = set()
+        while True:
+            free = [i for i in range(len(sizes)) if i not in full]
+            left = sum(sizes) - sum(3 * sizes[i] for i in full)
+            want = {i: left * (1 + i % 3) / sum(1 + j % 3 for j in free) for i in free} | {i: 3.0 * sizes[i] for i in full}
+            above = {i for i in free if want[i] > 3 * sizes[i] + 1e-9}
+            if not above:
+                break
+            full |= above
+        assert found == pytest.approx(want)
+
+
+def test_repeated_query_ids_search_once(cluster):
+    rows = [(0, [1.0, 0.0], True), (0, [1.0, 0.0], True)] + [(i, [float(i), 1.0], False) for i in range(1, 9)]
+    found = top_k(cluster.createDataFrame(rows, "vec_id long, embedding array<double>, is_query boolean"), k=4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 8, 8.0), (2, 7, 7.0), (3, 6, 6.0), (4, 5, 5.0)]
