@@ -63,31 +63,66 @@ def emissions(words: Words, features: np.ndarray, grams: np.ndarray, weights: np
     return scores
 
 
+def _messages(whole: np.ndarray, move: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each window of words hears from the words before and after it in its text.
+
+    ``whole`` holds the product of steps through each window, and ``first`` says which
+    windows begin a text.  All texts take their nth window at the same time.
+    """
+    count, size = len(whole), len(move)
+    before, after = np.ones((count, size)), np.ones((count, size))
+    start = np.flatnonzero(first)
+    length = np.diff(start, append=count)
+    for i in range(1, length.max()):
+        at = start[length > i] + i
+        told = np.einsum("ni,nij->nj", before[at - 1], whole[at - 1]) @ move
+        before[at] = told / told.sum(axis=1, keepdims=True)
+    for i in range(length.max() - 1, 0, -1):
+        at = start[length > i] + i
+        told = np.einsum("nij,nj->ni", whole[at], after[at]) @ move.T
+        after[at - 1] = told / told.sum(axis=1, keepdims=True)
+    return before, after
+
+
 def marginals(scores: np.ndarray, place: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability for each language, and the expected transitions.
 
-    Forward-backward over windows of ``WINDOW`` words, all windows at once.
-    ``place`` counts the words of each text from 0.
+    Exact forward-backward over texts of any length.  Windows of ``WINDOW`` words are
+    first summed up, all at once, and pass messages along their text; then all windows
+    are gone through again with the messages they got.  ``place`` counts the words of
+    each text from 0.
     """
-    n, size = scores.shape
+    size = scores.shape[1]
     chain, at = np.cumsum(place % WINDOW == 0) - 1, place % WINDOW
     local = np.ones((WINDOW, chain[-1] + 1, size))
     there = np.zeros((WINDOW, chain[-1] + 1, 1), bool)
     local[at, chain] = np.exp(scores - scores.max(axis=1, keepdims=True))
     there[at, chain] = True
-    move = np.exp(transitions)
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    forward[0] = local[0] / local[0].sum(axis=1, keepdims=True)
+    move, first = np.exp(transitions), place[place % WINDOW == 0] == 0
+    whole = local[0][:, :, None] * np.eye(size)
+    if not first.all():
+        for t in range(1, WINDOW):
+            step = whole @ move * local[t][:, None, :]
+            whole = np.where(there[t][:, :, None], step / step.sum(axis=(1, 2), keepdims=True), whole)
+    before, after = _messages(whole, move, first)
+    forward, backward = np.empty_like(local), np.empty_like(local)
+    forward[0] = before * local[0]
+    forward[0] /= forward[0].sum(axis=1, keepdims=True)
     for t in range(1, WINDOW):
         step = forward[t - 1] @ move * local[t]
         forward[t] = step / step.sum(axis=1, keepdims=True)
-    expected = np.zeros((size, size))
+    expected, backward[-1] = np.zeros((size, size)), after
     for t in range(WINDOW - 1, 0, -1):
         ahead = local[t] * backward[t]
         total = ((forward[t - 1] @ move) * ahead).sum(axis=1, keepdims=True)
         expected += (forward[t - 1] * there[t] / total).T @ ahead * move
         step = ahead @ move.T
-        backward[t - 1] = np.where(there[t], step / step.sum(axis=1, keepdims=True), 1.0)
+        backward[t - 1] = np.where(there[t], step / step.sum(axis=1, keepdims=True), after)
+    border = np.flatnonzero(~first)
+    if len(border):
+        ahead = local[0, border] * backward[0, border]
+        total = ((forward[-1, border - 1] @ move) * ahead).sum(axis=1, keepdims=True)
+        expected += (forward[-1, border - 1] / total).T @ ahead * move
     both = (forward * backward)[at, chain]
     return both / both.sum(axis=1, keepdims=True), expected
 
@@ -110,9 +145,8 @@ def fit(texts: list[str], labels: list[str], *, turns: int = 40, rate: float = 0
     runs = np.split(np.arange(len(label)), cuts[cuts < len(label)])
     order = np.concatenate([runs[i] for i in random.permutation(len(runs))])
     place, truth = np.arange(len(order)), np.eye(len(languages))[label]
-    inner = place[1:] % WINDOW > 0
     switches = np.zeros_like(transitions)
-    np.add.at(switches, (label[order][:-1][inner], label[order][1:][inner]), 1)
+    np.add.at(switches, (label[order][:-1], label[order][1:]), 1)
     word_at = np.repeat(np.arange(len(label)), np.diff(words.start, append=len(grams)))
     grams_in = grams[words.start[0] :]
     seen, moved = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
@@ -167,17 +201,16 @@ def _filled(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
             yield part.set_column(part.schema.get_field_index("lang"), "lang", pc.coalesce(part.column("lang"), found))
 
 
-def train(labelled: DataFrame, *, rows_per_language: int = 400, characters: int = 1500) -> LanguageModel:
+def train(labelled: DataFrame, *, rows_per_language: int = 200) -> LanguageModel:
     """A model from ``text, lang`` of a bounded sample: about ``rows_per_language`` rows
-    of each language, and a piece of ``characters`` characters from anywhere in each.
+    of each language, with their whole texts.
 
     Rows with a null in either column are left out, and reruns draw the same sample.
     """
     labelled = labelled.select("text", "lang").dropna()
     counts = labelled.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) * F.col("count") < F.lit(rows_per_language * 1_000_003)
-    start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - characters, F.lit(1))).cast("int") + 1
-    rows = labelled.join(F.broadcast(counts), "lang").where(draw).select(F.substring("text", start, F.lit(characters)).alias("text"), "lang")
+    rows = labelled.join(F.broadcast(counts), "lang").where(draw)
     rows = sorted((x.lang, x.text) for x in rows.collect())
     return fit([text for _, text in rows], [lang for lang, _ in rows])
 
@@ -199,10 +232,12 @@ def predict(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id",
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows with the language found where ``lang`` is null; all rows and columns stay.
 
-    Where no language is found, ``lang`` stays null.
+    Where no language is found, ``lang`` stays null.  Only the rows without one go
+    through Python.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_filled, model=shared), docs.schema)
+    unknown = docs.where("lang is null").mapInArrow(partial(_filled, model=shared), docs.schema)
+    return docs.where("lang is not null").union(unknown)
 
 
 def held_out(id_column: str = "doc_id") -> Column:
