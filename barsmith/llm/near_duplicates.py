@@ -107,6 +107,20 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             )
 
 
+def _sliced_shingles(batch: pa.RecordBatch, column: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and hash of the distinct shingles of a batch, taken slice by slice.
+
+    Only the hashes of all rows are held at once, not what it takes to find them.
+    """
+    rows, values, first = [np.empty(0, np.int32)], [np.empty(0, np.uint64)], 0
+    for part in text_slices(batch, column):
+        row, value, _ = shingles(part.column(column), size)
+        rows.append((row + first).astype(np.int32))
+        values.append(value)
+        first += part.num_rows
+    return np.concatenate(rows), np.concatenate(values)
+
+
 def similarity(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     """Jaccard similarity of the distinct shingles of each pair of texts."""
     (row_a, value_a, _), (row_b, value_b, _) = shingles(left, size), shingles(right, size)
@@ -118,7 +132,7 @@ def similarity(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text_b"):
+        for part in (inner for outer in text_slices(batch, "text_b") for inner in text_slices(outer, "text_a")):
             close = similarity(part.column("text_a"), part.column("text_b"), size) >= threshold - 1e-12
             yield part.select(["a", "b"]).filter(pa.array(close))
 
@@ -157,7 +171,7 @@ def _linked_rows(batches: Iterator[pa.RecordBatch], size: int, threshold: float)
     say which text has which shingle.
     """
     for batch, cells in whole_cells(batches):
-        row, value, _ = shingles(batch.column("text"), size)
+        row, value = _sliced_shingles(batch, "text", size)
         own, count = _groups(batch), np.bincount(row, minlength=batch.num_rows)
         begin = np.cumsum(count) - count
         found = [np.empty((2, 0), np.int64)]
