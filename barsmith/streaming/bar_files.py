@@ -24,7 +24,7 @@ from barsmith.sources.tables import path_exists
 BUCKETS = 64
 
 
-def _symbol():
+def file_symbol():
     """The symbol of a line: its file name up to the last underscore."""
     return F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1)
 
@@ -32,7 +32,7 @@ def _symbol():
 def load_stream(lines: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.withColumn("bucket", F.pmod(F.xxhash64(_symbol()), F.lit(BUCKETS)).cast("int"))
+        fresh = batch.withColumn("bucket", F.pmod(F.xxhash64(file_symbol()), F.lit(BUCKETS)).cast("int"))
         buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         schema = fresh.withColumn("batch_id", F.lit(batch_id)).schema
 
@@ -42,10 +42,10 @@ def load_stream(lines: DataFrame, out: str, checkpoint: str, *, available_now: b
         if path_exists(spark, f"{out}/lines"):
             fresh = fresh.join(logged().where(F.col("batch_id") < batch_id).select("line_id"), "line_id", "left_anti")
         fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/lines/batch_id={batch_id}")
-        symbols = logged().where(F.col("batch_id") == batch_id).select(_symbol().alias("symbol")).distinct()
+        symbols = logged().where(F.col("batch_id") == batch_id).select(file_symbol().alias("symbol")).distinct()
         symbols.write.mode("overwrite").parquet(f"{out}/touched/batch_id={batch_id}")
         touched = spark.read.parquet(f"{out}/touched/batch_id={batch_id}")
-        history = logged().drop("batch_id", "bucket").withColumn("symbol", _symbol()).join(touched, "symbol", "left_semi").drop("symbol")
+        history = logged().drop("batch_id", "bucket").withColumn("symbol", file_symbol()).join(touched, "symbol", "left_semi").drop("symbol")
         classified = classify_lines(history)
         classified.write.mode("overwrite").parquet(f"{out}/classified/batch_id={batch_id}")
         done = spark.read.parquet(f"{out}/classified/batch_id={batch_id}")
