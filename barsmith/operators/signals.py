@@ -253,6 +253,7 @@ def signal_history(
     days: int = 5,
     y: str = "close",
     x: str = "sma_5",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The stand-in trade signal as it would have read on every feature row.
 
@@ -265,6 +266,7 @@ def signal_history(
     followed by a rise, a sell level by a fall, or a hold by a move inside
     the hold band.  Rows too close to the end have no outcome yet (NULL).
     All of it is window functions over one partitioning per instrument.
+    The columns named in ``keep`` follow unchanged.
     """
     if days < 1:
         raise ValueError("days must be >= 1")
@@ -272,7 +274,7 @@ def signal_history(
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     a, b = F.regr_intercept(F.col(y), F.col(x)).over(upto), F.regr_slope(F.col(y), F.col(x)).over(upto)
     fitted = features.select(*keys, order, F.col(y).alias("close"), F.col(x).alias("_x"), a.alias("a"), b.alias("b"),
-                             F.lead(F.col(y), days).over(w).alias("outcome_close"))
+                             F.lead(F.col(y), days).over(w).alias("outcome_close"), *keep)
     p = F.col("a") + F.col("b") * F.col("_x")
     for _ in range(3, days + 1):
         p = F.col("a") + F.col("b") * p
@@ -291,7 +293,7 @@ def signal_history(
         .withColumns({"signal": trade_signal(F.col("expected_pct")), "realized_signal": trade_signal(F.col("realized_pct"))})
         .withColumn("hit", hit)
         .select(*keys, order, "close", "forecast_close", "expected_pct", "signal", "outcome_close", "realized_pct",
-                "realized_signal", "hit")
+                "realized_signal", "hit", *keep)
     )
 
 

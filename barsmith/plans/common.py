@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators.indicators import feature_table
 from barsmith.sources.tables import read_table, run_dir
 from barsmith.sources.vendor_feed import clean_bars
+from barsmith.sources.versions import Version, table_version
 
 # Bar columns that lead the feature table.
 FEATURE_BAR_COLUMNS = (
@@ -28,10 +29,23 @@ def bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of every instrument in the vendor feed."""
+    """The feature table of every instrument in the vendor feed.
+
+    If ``spark.barsmith.features.dir`` names a folder, the version written there for
+    this input is read, and only new input builds another one.
+    """
+    folder = spark.conf.get("spark.barsmith.features.dir", None)
+    if folder:
+        return feature_version(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "instruments"), folder).table
     return feature_table(bar_store(spark, data_dir).select(*FEATURE_BAR_COLUMNS))
 
 
+def feature_version(feed: DataFrame, instruments: DataFrame, folder: str) -> Version:
+    """The written feature table that fits this vendor feed, built only if there is none yet."""
+    master = instruments.select("instrument_id", "symbol")
+    return table_version(folder, [feed, master], lambda: feature_table(clean_bars(feed, instruments).select(*FEATURE_BAR_COLUMNS)))
+
+
 def shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table computed once and written to the shared folder.
 

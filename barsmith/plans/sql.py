@@ -14,6 +14,7 @@ from barsmith.plans import feed as fd
 from barsmith.plans import features as ft
 from barsmith.plans import market as mk
 from barsmith.plans import prints as pr
+from barsmith.plans import review as rv
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_daily_bars": fd.CLEAN_BAR_STORE_SQL,
@@ -68,6 +69,8 @@ ORACLE_SQL: dict[str, str] = {
     "market_breadth": mk.MARKET_BREADTH_SQL,
     "signal_backtest": mk.SIGNAL_BACKTEST_SQL,
     "point_in_time_indicators": mk.POINT_IN_TIME_SQL,
+    "trade_plan_outcomes": rv.TRADE_PLAN_OUTCOMES_SQL,
+    "forecast_range": rv.FORECAST_RANGE_SQL,
     "clean_trade_prints": pr.CLEAN_PRINTS_SQL,
     "daily_bars_from_prints": pr.DAILY_BARS_FROM_PRINTS_SQL,
     "minute_bars_from_prints": pr.MINUTE_BARS_FROM_PRINTS_SQL,
