@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import tokenizer_file
 from barsmith.llm.lexicon import MAX_BYTES, Lexicon, compile_lexicon
+from barsmith.llm.tables import saved, write_bytes
 from barsmith.llm.tokenizer_file import TokenizerFile, normalized, pieces
 from barsmith.llm.words import text_slices
-from barsmith.sources.tables import read_table, ship_package
+from barsmith.sources.tables import read_table, run_dir, ship_package
 
 LEXICON_WORDS = 50_000
 # Words that a task counts, or pieces it remembers, before it thins them out.
@@ -127,6 +128,22 @@ def _encoded(batches: Iterator[pa.RecordBatch], source: Broadcast, lexicon: str)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
 
 
+def most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """The ``words`` words with the greatest sums of ``n``, ties in order of the words.
+
+    A small histogram of the sums tells which of them can be among these, so one task
+    sorts little more than the result, however many tasks counted.
+    """
+    sums = saved(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    grade = F.floor(F.log2("n") * 8)
+    least, reached = None, 0
+    for least, held in sorted(sums.groupBy(grade).count().collect(), reverse=True):
+        reached += held
+        if reached >= words:
+            break
+    return sums.where(grade >= F.lit(least)).orderBy(F.desc("n"), "word").limit(words)
+
+
 def encoded_texts(
     docs: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", text_column: str = "text", lexicon_words: int = LEXICON_WORDS
 ) -> DataFrame:
@@ -147,11 +164,13 @@ def encoded_texts(
     source = context.broadcast(tokenizer_file.read(tokenizer_path))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counts = docs.select("text").mapInArrow(partial(_frequent, source=source, words=lexicon_words), "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()
+    top = most_frequent(counts, lexicon_words).toArrow()
     encoder = Encoder(tokenizer_file.load(source.value), None)
     words = [x.encode() for x in top["word"].to_pylist()]
-    path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"{uuid.uuid4().hex}.npy")
-    np.save(path, compile_lexicon({x: encoder.merged(x) for x in words}))
+    path = f"{run_dir(docs.sparkSession, 'lexicon')}/{uuid.uuid4().hex}.npy"
+    packed = io.BytesIO()
+    np.save(packed, compile_lexicon({x: encoder.merged(x) for x in words}))
+    write_bytes(docs.sparkSession, path, packed.getvalue())
     context.addFile(path)
     kind = docs.schema["id"].dataType.simpleString()
     encode = partial(_encoded, source=source, lexicon=os.path.basename(path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.sources.tables import run_dir
 
@@ -16,3 +16,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to ``path`` in the shared folder, which may be remote."""
+    if "://" not in path:
+        with open(path, "wb") as file:
+            file.write(data)
+        return
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
