@@ -192,20 +192,22 @@ def top_k(
         data_radius[row.cell] = max(data_radius[row.cell], row.far)
         if row.query:
             query_radius[row.cell], queries_in[row.cell] = row.far, row.n
-    deals = spark.createDataFrame([(i, max(1, -(-int(c) // BLOCK_ROWS))) for i, c in enumerate(counts)], "cell int, blocks int")
     every = placed.where("query").groupBy("id").agg(F.min(F.struct("cell", "vector")).alias("first")).select("id", "first.*")
 
     def search(queries: DataFrame, pairs: np.ndarray) -> DataFrame:
         """The best rows of the cells in ``pairs`` for queries with a ``least`` score."""
         seen = (pairs * queries_in[:, None]).sum(axis=0)
-        parts = spark.createDataFrame([(i, max(1, -(-int(c) // QUERY_ROWS))) for i, c in enumerate(seen) if c], "cell int, parts int")
+        # Spark doesn't know the size of these few rows, and would send the vectors to every task instead.
+        deals = F.broadcast(spark.createDataFrame(
+            [(i, -(-int(c) // QUERY_ROWS), max(1, -(-int(counts[i]) // BLOCK_ROWS))) for i, c in enumerate(seen) if c], "cell int, parts int, blocks int"
+        ))
         visit = partial(_visits, centres=tree.centres, radius=data_radius, pairs=pairs)
-        left = queries.mapInArrow(visit, "id long, vector binary, least double, cell int").join(parts, "cell").join(deals, "cell")
+        left = queries.mapInArrow(visit, "id long, vector binary, least double, cell int").join(deals, "cell")
         left = left.select(
             "id", "vector", "least", "cell", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         )
-        right = placed.join(parts, "cell").join(deals, "cell").select(
+        right = placed.join(deals, "cell").select(
             "id", "vector", "cell", F.pmod(F.xxhash64("id", F.lit("block")), "blocks").cast("int").alias("block"),
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         )

@@ -175,3 +175,11 @@ def test_repeated_query_ids_search_once(cluster):
     rows = [(0, [1.0, 0.0], True), (0, [1.0, 0.0], True)] + [(i, [float(i), 1.0], False) for i in range(1, 9)]
     found = top_k(cluster.createDataFrame(rows, "vec_id long, embedding array<double>, is_query boolean"), k=4).orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 8, 8.0), (2, 7, 7.0), (3, 6, 6.0), (4, 5, 5.0)]
+
+
+def test_joins_send_small_tables_to_tasks_and_never_the_vectors(cluster):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=4).tolist(), i % 3 == 0) for i in range(60)]
+    found = top_k(cluster.createDataFrame(rows, "vec_id long, embedding array<double>, is_query boolean"), k=2, cells=4)
+    joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in x]
+    assert joins and all("rightHint=(strategy=broadcast)" in x for x in joins)
