@@ -44,6 +44,7 @@ def mixed_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    kind_column: str | None = None,
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """``<id_column>, size, source_size, target, copies``: how often the mix takes each row.
@@ -54,6 +55,9 @@ def mixed_sources(
     taken once for each whole number that its part of the sum crosses.  Ordered this
     way, the words taken miss the target by little more than one text.
 
+    With ``kind_column``, such as the language, texts are ordered by that first.  So each
+    kind keeps its share of its source, and the mix loses none of them by chance.
+
     The running sum is put together from blocks of rows, so a source of any size is
     spread over many tasks.  ``seed`` fixes the offsets, and reruns agree.
 
@@ -62,8 +66,9 @@ def mixed_sources(
     share an id.
     """
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
+    kind = F.col(kind_column).cast("string") if kind_column else F.lit(None).cast("string")
     sized = saved(
-        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"), *carried), "sizes"
+        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), kind.alias("kind"), size.alias("size"), *carried), "sizes"
     )
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
@@ -75,15 +80,15 @@ def mixed_sources(
     blocked = sized.withColumns(
         {"band": F.floor(F.log2(F.col("size") + 1.0) * 8), "part": F.pmod(deal, F.lit(spread))}
     )
-    block = ["source", "band", "part"]
-    earlier = Window.partitionBy("source").orderBy("band", "part").rowsBetween(Window.unboundedPreceding, -1)
+    block = ["source", "kind", "band", "part"]
+    earlier = Window.partitionBy("source").orderBy("kind", "band", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocked.groupBy(*block).agg(F.count("*").alias("rows")).withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
     starts = starts.join(sources, starts["source"].eqNullSafe(sources["source"])).select(
-        starts["source"].alias("source_"), F.col("band").alias("band_"), F.col("part").alias("part_"), "start", "source_size", "target", "rate", "offset"
+        starts["source"].alias("source_"), F.col("kind").alias("kind_"), F.col("band").alias("band_"), F.col("part").alias("part_"), "start", "source_size", "target", "rate", "offset"
     )
     place = F.row_number().over(Window.partitionBy(*block).orderBy("size", F.xxhash64("id"), "id", *carried))
     placed = blocked.withColumn("place", place)
-    same = placed["source"].eqNullSafe(F.col("source_")) & (F.col("band") == F.col("band_")) & (F.col("part") == F.col("part_"))
+    same = placed["source"].eqNullSafe(F.col("source_")) & placed["kind"].eqNullSafe(F.col("kind_")) & (F.col("band") == F.col("band_")) & (F.col("part") == F.col("part_"))
     reached = F.floor(F.col("rate") * (F.col("start") + F.col("place")) + F.col("offset"))
     passed = F.floor(F.col("rate") * (F.col("start") + F.col("place") - 1) + F.col("offset"))
     return placed.join(starts, same).select(
@@ -91,14 +96,15 @@ def mixed_sources(
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, *, kind_column: str | None = None) -> DataFrame:
     """The rows of the mix, with all columns: a row stands as often as it is taken.
 
-    Rows without an id, and rows that repeat one, count for themselves.  The rows are
+    Each value of ``kind_column`` keeps its share of its source.  Rows without an id, and
+    rows that repeat one, count for themselves.  The rows are
     written with a number each, so only numbers and sizes are sorted, not texts.
     """
     rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    mix = mixed_sources(rows.withColumn("_text", F.xxhash64("text")), carried=("_text", "_row"))
+    mix = mixed_sources(rows.withColumn("_text", F.xxhash64("text")), kind_column=kind_column, carried=("_text", "_row"))
     taken = rows.join(mix.where("copies > 0").select("_row", F.col("copies").alias("_copies")), "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
