@@ -100,13 +100,19 @@ def mixed_documents(docs: DataFrame, *, kind_column: str | None = None) -> DataF
     """The rows of the mix, with all columns: a row stands as often as it is taken.
 
     Each value of ``kind_column`` keeps its share of its source.  Rows without an id, and
-    rows that repeat one, count for themselves.  The rows are
-    written with a number each, so only numbers and sizes are sorted, not texts.
+    rows that repeat one, count for themselves.
+
+    Rows are known by digests of their content, so only digests and sizes are sorted for
+    the mix, and the texts move once.  Equal rows are put together on the way, and stand
+    as often as all of them are taken.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    mix = mixed_sources(rows.withColumn("_text", F.xxhash64("text")), kind_column=kind_column, carried=("_text", "_row"))
-    taken = rows.join(mix.where("copies > 0").select("_row", F.col("copies").alias("_copies")), "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    # A digest passes over nulls, so it also gets which columns hold them.
+    missing = F.array(*[F.col(x).isNull() for x in docs.columns])
+    keyed = docs.withColumns({"_text": F.xxhash64("text"), "_row": F.xxhash64(missing, *docs.columns)})
+    key = ["_text", "_row"]
+    taken = mixed_sources(keyed, kind_column=kind_column, carried=key).groupBy(*key).agg(F.sum("copies").cast("int").alias("_copies"))
+    rows = keyed.groupBy(*key).agg(F.first(F.struct(*docs.columns)).alias("_columns")).join(taken.where("_copies > 0"), key)
+    return rows.select("_columns", F.explode(F.sequence(F.lit(1), "_copies"))).select("_columns.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

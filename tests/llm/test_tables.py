@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from barsmith.llm.near_duplicates import near_duplicates
 from barsmith.llm.similar_vectors import similar_vectors
 from barsmith.llm.top_k import top_k
 from barsmith.llm.url_filters import filter_urls
+from barsmith.sources.tables import shared_dir
 
 
 def test_components_of_a_long_chain(spark):
@@ -135,6 +137,23 @@ def test_rows_without_an_id_or_with_a_repeated_one_count_for_themselves(spark):
     assert sorted(mixed_documents(docs.repartition(5)).collect(), key=str) == sorted(mix, key=str)
 
 
+def test_the_mix_keeps_no_second_copy_of_the_texts(spark):
+    draw = random.Random(5)
+    rows = [(i, f"{draw.getrandbits(40_000):x}", "a", None) for i in range(200)]
+    # Rows that differ only in which column is null, and equal rows.
+    rows += [(900, "some words", "a", None), (900, "some words", None, "a")] + 3 * [(901, "other words", "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+
+    def stored() -> int:
+        return sum(x.stat().st_size for x in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if x.is_file())
+
+    before = stored()
+    mix = [tuple(x) for x in mixed_documents(docs).collect()]
+    assert set(mix) <= set(rows)
+    assert stored() - before < sum(len(x[1]) for x in rows) / 10
+    assert len(mix) == mixed_sources(docs).agg({"copies": "sum"}).first()[0]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = dt.date
     changes = [
