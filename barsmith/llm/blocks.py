@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1024
+# Size up to which several cells are compared at once; a larger cell stays whole.
+CELL_BYTES = 1 << 22
 
 
 def block_cells(rows: DataFrame) -> DataFrame:
@@ -54,12 +56,20 @@ def by_cell(cells: DataFrame) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell")
 
 
+def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``CELL_BYTES`` each."""
+    rows = -(-batch.num_rows * CELL_BYTES // max(batch.nbytes, CELL_BYTES))
+    for low in range(0, batch.num_rows, rows or 1):
+        yield batch.slice(low, rows)
+
+
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
-    """Batches that end with a cell, and the row numbers of both sides of each cell."""
+    """Batches that end with a cell, and the row numbers of both sides of each cell.
+
+    Large batches are cut between cells, so that memory depends on the largest cell only.
+    """
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in _cut(whole)):
         cell = batch.column("cell").to_numpy()
         if held and held[-1].column("cell")[-1].as_py() != cell[0]:
             yield _sides(held)

@@ -184,13 +184,13 @@ def _linked_rows(batches: Iterator[pa.RecordBatch], size: int, threshold: float)
             (row_a, value_a), (row_b, value_b) = owned(left), owned(right)
             shared = np.intersect1d(value_a, value_b)
             both = np.zeros((len(left), len(right)), np.float32)
-            for at in range(0, len(shared), 4096):
+            for at in range(0, len(shared), 1024):
                 sides = []
                 for rows, values, n in ((row_a, value_a, len(left)), (row_b, value_b, len(right))):
-                    part = shared[at : at + 4096]
+                    part = shared[at : at + 1024]
                     column = np.minimum(np.searchsorted(part, values), len(part) - 1)
                     inside = part[column] == values
-                    side = np.zeros((n, 4096), np.float32)
+                    side = np.zeros((n, 1024), np.float32)
                     side[rows[inside], column[inside]] = 1
                     sides.append(side)
                 both += sides[0] @ sides[1].T

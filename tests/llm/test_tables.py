@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from barsmith.llm import near_duplicates as nd
+from barsmith.llm.blocks import CELL_BYTES, whole_cells
 from barsmith.llm.components import connected_components
 from barsmith.llm.mixing import mixed_documents, mixed_sources, source_targets
 from barsmith.llm.near_duplicates import near_duplicates
@@ -202,3 +206,23 @@ def test_joins_send_small_tables_to_tasks_and_never_the_vectors(cluster):
     found = top_k(cluster.createDataFrame(rows, "vec_id long, embedding array<double>, is_query boolean"), k=2, cells=4)
     joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in x]
     assert joins and all("rightHint=(strategy=broadcast)" in x for x in joins)
+
+
+def test_signatures_take_little_memory_beside_the_texts():
+    draw = np.random.default_rng(2)
+    texts = [" ".join(map(str, draw.integers(0, 10_000, 400))) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    assert sum(x.num_rows for x in nd._sketches(iter([batch]), 5)) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7 * batch.nbytes
+
+
+def test_large_batches_are_cut_between_cells():
+    cell = np.repeat(np.arange(300), np.arange(300) % 7 + 1)
+    batch = pa.RecordBatch.from_pydict({"cell": cell, "side": np.full(len(cell), 2), "text": ["x" * 20_000] * len(cell)})
+    found = list(whole_cells(iter([batch, batch.slice(0, 0)])))
+    assert np.concatenate([x["cell"].to_numpy() for x, _ in found]).tolist() == cell.tolist()
+    assert sum(len({*x["cell"].to_pylist()}) for x, _ in found) == 300
+    assert max(x.nbytes for x, _ in found) < 2 * CELL_BYTES
