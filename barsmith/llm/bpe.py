@@ -25,7 +25,7 @@ from barsmith.sources.tables import read_table, run_dir, ship_package
 
 LEXICON_WORDS = 50_000
 # Words that a task counts, or pieces it remembers, before it thins them out.
-HELD = 400_000
+HELD = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +89,8 @@ class Encoder:
         return [b"".join(map(ids, own)) for own in parts], [" ".join(map(decoded, own)) for own in parts]
 
 
-@lru_cache(maxsize=2)
+# Only the latest, as an encoder remembers many pieces and workers outlive a job.
+@lru_cache(maxsize=1)
 def _encoder(source: str, lexicon: str) -> Encoder:
     return Encoder(tokenizer_file.load(source), Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
 
