@@ -51,6 +51,20 @@ def test_svr_gradient_matches_finite_differences():
     assert np.allclose(g["w"], _numeric_grad(grad, p, "w", x, y), atol=1e-5)
 
 
+def test_adam_steps_equal_the_formula_and_leave_frozen_parameters():
+    draw = np.random.default_rng(7)
+    params = {"a": draw.normal(size=(3, 2)), "fixed": draw.normal(size=4), "b": draw.normal(size=2)}
+    want, first, second = ({k: f(v) for k, v in params.items()} for f in (np.copy, np.zeros_like, np.zeros_like))
+    adam = md.Adam(params, 0.01, frozen=("fixed",))
+    for t in range(1, 6):
+        grads = {k: draw.normal(size=params[k].shape) for k in ("b", "a")}
+        adam.step(grads)
+        for k, grad in grads.items():
+            first[k], second[k] = 0.9 * first[k] + 0.1 * grad, 0.999 * second[k] + 0.001 * grad**2
+            want[k] = want[k] - 0.01 * first[k] / (1 - 0.9**t) / (np.sqrt(second[k] / (1 - 0.999**t)) + 1e-8)
+    assert all(params[k] == pytest.approx(want[k], rel=1e-12) for k in params)
+
+
 def _frame(spark, n=600):
     """Made-up design matrix: label is a smooth function of 46 features."""
     rng = np.random.default_rng(5)
